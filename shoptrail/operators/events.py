@@ -27,11 +27,12 @@ def distinct_events(events: DataFrame, columns: Iterable[str] | None = None) ->
     """Each event once, with ``columns`` (all seven by default), hash-partitioned by visit.
 
     Only the needed columns are read and shuffled; filters applied to ``events`` beforehand are
-    pushed into the scan.
+    pushed into the scan. Copies are identical rows, so distinct rows of the projection are the
+    distinct events; grouping on all projected columns keeps the step a hash aggregate.
     """
     wanted = list(columns) if columns is not None else EVENT_COLUMNS
     keep = list(dict.fromkeys([*EVENT_KEY, *wanted]))
-    return events.select(*keep).repartition("visit_id").dropDuplicates(EVENT_KEY)
+    return events.select(*keep).repartition("visit_id").distinct()
 
 
 def with_event_names(cs: Clickstream, events: DataFrame) -> DataFrame:

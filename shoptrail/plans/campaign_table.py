@@ -55,11 +55,13 @@ def _join_cart_list(entries: DataFrame) -> DataFrame:
     )
 
 
-def cart_lists(cs: Clickstream, events: DataFrame | None = None) -> DataFrame:
+def cart_lists(cs: Clickstream) -> DataFrame:
     """``(visit_id, cart_products)``: each visit's cart adds on known pages, as page names in
-    sequence order joined by ``', '``, repeats kept. Visits without such adds have no row."""
-    events = events if events is not None else _visit_events(cs)
-    adds = events.where(F.col("event_type") == CART_ADD_CODE)
+    sequence order joined by ``', '``, repeats kept. Visits without such adds have no row.
+    Only cart adds are read and shuffled (the filter reaches the scan)."""
+    adds = distinct_events(
+        cs.events.where(F.col("event_type") == CART_ADD_CODE), ["page_id"]
+    )
     named = adds.join(cs.pages.select("page_id", "page_name"), "page_id", "inner")
     lists = named.groupBy("visit_id").agg(
         F.sort_array(F.collect_list(F.struct("sequence_number", "page_name"))).alias("cart")
@@ -136,7 +138,7 @@ def campaign_to_cart(cs: Clickstream) -> DataFrame:
     events = _visit_events(cs)
     metrics = _owned_visit_metrics(cs, _tagged_events(cs, events))
     rows = metrics.drop("cookie_id").dropDuplicates(["user_id", "visit_id", "campaign_name"])
-    with_carts = rows.join(cart_lists(cs, events), "visit_id", "left")
+    with_carts = rows.join(cart_lists(cs), "visit_id", "left")
     return with_carts.select(*VISIT_COLUMNS)
 
 

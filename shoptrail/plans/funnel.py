@@ -56,11 +56,9 @@ def visit_key_counts(cs: Clickstream, key: str, by_month: bool = False) -> DataF
         F.bool_or(name == PURCHASE).alias("has_purchase"),
     )
     visit = Window.partitionBy("visit_id")
-    purchases = F.bool_or("has_purchase").over(visit)
+    flagged = per_key.withColumn("visit_purchases", F.bool_or("has_purchase").over(visit))
     adds_any = F.bool_or(F.col("adds") > 0).over(visit)
-    return per_key.withColumn("visit_purchases", purchases).withColumn(
-        "visit_abandoned", adds_any & ~purchases
-    )
+    return flagged.withColumn("visit_abandoned", adds_any & ~F.col("visit_purchases"))
 
 
 def funnel_counts(cs: Clickstream, by: str, keep_both: bool, by_month: bool = False) -> DataFrame:
