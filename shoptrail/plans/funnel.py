@@ -230,7 +230,7 @@ def ordered_checkout_funnel(cs: Clickstream, checkout_page: int = 12) -> DataFra
 
     Each visit's events are reduced to a 4-bit mask of the stages they could advance, sorted by
     sequence number, and folded by a small state machine: the greedy first match after the
-    previous stage is exactly the contract of an ordered funnel.
+    previous stage is exactly what an ordered funnel requires.
     """
     events = page_events(cs, ["visit_id", "sequence_number"], page_columns=["product_id"])
     name, page = F.col("event_name"), F.col("page_id")
