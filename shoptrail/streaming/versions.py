@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -36,16 +36,23 @@ def write_version(
 
 
 def all_versions(
-    spark: SparkSession, location: str, columns: Sequence[str], before: int | None = None
+    spark: SparkSession,
+    location: str,
+    columns: Sequence[str],
+    before: int | None = None,
+    where: Column | None = None,
 ) -> DataFrame | None:
-    """Every stored row (with its ``batch``) of versions older than ``before`` (all when None),
-    or None while the table has no version yet. The batch filter prunes partitions."""
+    """Every stored row (with its ``batch``) of versions older than ``before`` (all when None)
+    that satisfies ``where``, or None while the table has no version yet. Conditions on
+    partition columns prune partitions."""
     try:
         df = spark.read.parquet(location)
     except AnalysisException:
         return None
     if before is not None:
         df = df.where(F.col(BATCH) < F.lit(int(before)))
+    if where is not None:
+        df = df.where(where)
     return df.select(*columns, BATCH)
 
 

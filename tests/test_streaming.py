@@ -171,15 +171,16 @@ def test_rerun_without_new_files_changes_nothing(spark, runs):
     )
 
 
-def test_replaying_a_batch_is_idempotent(spark, tmp_path):
+@pytest.mark.parametrize("span", [None, 1])
+def test_replaying_a_batch_is_idempotent(spark, tmp_path, span):
     cs = edge_clickstream(spark)
     root = str(tmp_path / "replay")
     batches = _batches()
     for i, rows in enumerate(batches):
         frame = edge_clickstream(spark, rows).events
-        merge_visit_batch(cs, frame, root, i)
+        merge_visit_batch(cs, frame, root, i, visit_span_days=span)
         if i == 1:
-            merge_visit_batch(cs, frame, root, i)
+            merge_visit_batch(cs, frame, root, i, visit_span_days=span)
     received = [r for rows in batches for r in rows]
     expected = visit_summary(edge_clickstream(spark, received))
     assert _same(visit_summary_table(spark, root), expected)
