@@ -10,8 +10,9 @@ A campaign's removal effect is the share of the chain's conversion probability t
 when the campaign's state is removed (its incoming transitions go to ``(null)``). Purchases are
 then split among campaigns and the no-campaign state in proportion to the removal effects.
 
-Plan: visits come from the visit summary (one shuffle by visit); journeys are numbered by a
-window per user; transitions are counted by one aggregate, so the work grows with the visits
+Plan: visits come from the visit summary (one shuffle by visit); journeys are numbered by
+windows per (user, day) plus a window over one row per (user, day), so a very active user is
+not sorted in one task; transitions are counted by one aggregate, so the work grows with the visits
 while the result of that aggregate is bounded by the squared number of states, i.e. by the
 campaign dimension. Only that small matrix reaches the driver, where the absorbing chain is
 solved exactly; its size is checked before it is collected.
@@ -32,37 +33,102 @@ MAX_STATES = 10_000
 
 
 def journey_steps(cs: Clickstream, summary: DataFrame | None = None) -> DataFrame:
-    """One row per visit: ``user_id, journey, step, state, purchase_flag``, where ``journey``
-    numbers the user's journeys and ``step`` orders the visits in it."""
+    """One row per visit: ``user_id, visit_id, state, purchase_flag, journey, step,
+    prev_state, prev_flag, last_of_user``. ``journey`` numbers the user's journeys (purchases
+    before the visit), ``step`` is the visit's place in its journey, ``prev_*`` describe the
+    user's previous visit and ``last_of_user`` marks the user's last visit.
+
+    The ordering work is split by (user, day), so a user with a very large share of all visits
+    is spread over as many tasks as it has active days; only one small row per (user, day)
+    meets a window over the whole user.
+    """
     visits = summary if summary is not None else visit_summary(cs)
+    flag = F.col("purchase_flag")
     state = F.when(
         (F.col("impression") > 0) & F.col("campaign_name").isNotNull(), F.col("campaign_name")
     ).otherwise(F.lit(NO_CAMPAIGN))
-    order = Window.partitionBy("user_id").orderBy("visit_start_time", "visit_id")
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    journeys = visits.select(
-        "user_id", "visit_id", "visit_start_time", "purchase_flag", state.alias("state")
-    ).withColumn("journey", F.coalesce(F.sum("purchase_flag").over(earlier), F.lit(0)))
-    step = Window.partitionBy("user_id", "journey").orderBy("visit_start_time", "visit_id")
-    return journeys.withColumn("step", F.row_number().over(step))
+    base = visits.select(
+        "user_id",
+        "visit_id",
+        "visit_start_time",
+        "purchase_flag",
+        state.alias("state"),
+        F.to_date("visit_start_time").alias("day"),
+    )
+    in_day = Window.partitionBy("user_id", "day").orderBy("visit_start_time", "visit_id")
+    earlier_in_day = in_day.rowsBetween(Window.unboundedPreceding, -1)
+    flagged = base.withColumn("pos_in_day", F.row_number().over(in_day)).select(
+        "*",
+        F.coalesce(F.sum(flag).over(earlier_in_day), F.lit(0)).alias("bought_in_day"),
+        F.max(F.when(flag == 1, F.col("pos_in_day"))).over(earlier_in_day).alias("buy_pos_in_day"),
+        F.lag("state").over(in_day).alias("_lag_state"),
+        F.lag(flag).over(in_day).alias("_lag_flag"),
+    )
+
+    per_day = flagged.groupBy("user_id", "day").agg(
+        F.count("*").alias("n_day"),
+        F.sum(flag).alias("bought_day"),
+        F.max(F.when(flag == 1, F.col("pos_in_day"))).alias("last_buy_pos_day"),
+        F.max_by(F.struct("state", "purchase_flag"), F.struct("visit_start_time", "visit_id"))
+        .alias("day_last"),
+    )
+    by_user = Window.partitionBy("user_id").orderBy("day")
+    earlier_days = by_user.rowsBetween(Window.unboundedPreceding, -1)
+    days = per_day.withColumn(
+        "visits_before", F.coalesce(F.sum("n_day").over(earlier_days), F.lit(0))
+    ).select(
+        "user_id",
+        "day",
+        "n_day",
+        "visits_before",
+        F.coalesce(F.sum("bought_day").over(earlier_days), F.lit(0)).alias("bought_before"),
+        F.max(F.col("visits_before") + F.col("last_buy_pos_day"))
+        .over(earlier_days)
+        .alias("buy_idx_before"),
+        F.lag("day_last").over(by_user).alias("prev_day_last"),
+        F.lead("day").over(by_user).isNull().alias("last_day"),
+    )
+
+    steps = flagged.join(days, ["user_id", "day"], "inner")
+    first_in_day = F.col("pos_in_day") == 1
+    idx = F.col("visits_before") + F.col("pos_in_day")
+    last_buy_idx = F.greatest(
+        F.coalesce(F.col("buy_idx_before"), F.lit(0)),
+        F.coalesce(F.col("visits_before") + F.col("buy_pos_in_day"), F.lit(0)),
+    )
+    return steps.select(
+        "user_id",
+        "visit_id",
+        "visit_start_time",
+        "state",
+        "purchase_flag",
+        (F.col("bought_before") + F.col("bought_in_day")).cast("long").alias("journey"),
+        (idx - last_buy_idx).cast("long").alias("step"),
+        F.when(first_in_day, F.col("prev_day_last.state"))
+        .otherwise(F.col("_lag_state"))
+        .alias("prev_state"),
+        F.when(first_in_day, F.col("prev_day_last.purchase_flag"))
+        .otherwise(F.col("_lag_flag"))
+        .alias("prev_flag"),
+        ((F.col("pos_in_day") == F.col("n_day")) & F.col("last_day")).alias("last_of_user"),
+    )
 
 
 def transition_counts(steps: DataFrame) -> DataFrame:
-    """``from_state, to_state, num`` over all journeys, including the start and end moves."""
-    journey = Window.partitionBy("user_id", "journey").orderBy("step")
+    """``from_state, to_state, num`` over all journeys, including the start and end moves: a
+    journey starts at a user's first visit or after a purchasing visit, and ends at a purchasing
+    visit (conversion) or at the user's last visit (null)."""
+    opens = F.col("prev_state").isNull() | (F.col("prev_flag") == 1)
     moves = steps.select(
-        F.coalesce(F.lag("state").over(journey), F.lit(START)).alias("from_state"),
+        F.when(opens, F.lit(START)).otherwise(F.col("prev_state")).alias("from_state"),
         F.col("state").alias("to_state"),
-        F.lead("state").over(journey).isNull().alias("_last"),
-        "purchase_flag",
     )
-    ends = moves.where("_last").select(
-        F.col("to_state").alias("from_state"),
-        F.when(F.col("purchase_flag") == 1, F.lit(CONVERSION)).otherwise(F.lit(NULL)).alias(
-            "to_state"
-        ),
+    bought = F.col("purchase_flag") == 1
+    ends = steps.where(bought | F.col("last_of_user")).select(
+        F.col("state").alias("from_state"),
+        F.when(bought, F.lit(CONVERSION)).otherwise(F.lit(NULL)).alias("to_state"),
     )
-    every = moves.select("from_state", "to_state").unionByName(ends)
+    every = moves.unionByName(ends)
     return every.groupBy("from_state", "to_state").agg(F.count("*").alias("num"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+import pandas as pd
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -131,3 +132,38 @@ def test_early_features_never_see_the_purchase(spark):
     assert (v3["early_page_views"], v3["early_cart_adds"], v3["early_impressions"]) == (2, 1, 1)
     assert v3["label"] == 1.0
     assert v3["early_minutes"] == 3.0
+
+
+def test_journey_steps_match_a_per_user_walk(sf001):
+    """The day-bucketed numbering equals walking each user's visits in order."""
+    steps = attribution.journey_steps(sf001).toPandas()
+    expected_moves = {}
+    checked = 0
+    for _, visits in steps.sort_values(["visit_start_time", "visit_id"]).groupby("user_id"):
+        journey, step, prev = 0, 0, None
+        rows = list(visits.itertuples())
+        for i, r in enumerate(rows):
+            step += 1
+            assert (r.journey, r.step) == (journey, step)
+            if prev is None:
+                assert pd.isna(r.prev_state) and pd.isna(r.prev_flag)
+            else:
+                assert (r.prev_state, r.prev_flag) == (prev.state, prev.purchase_flag)
+            assert bool(r.last_of_user) == (i == len(rows) - 1)
+            opens = prev is None or prev.purchase_flag == 1
+            move = (attribution.START if opens else prev.state, r.state)
+            expected_moves[move] = expected_moves.get(move, 0) + 1
+            if r.purchase_flag == 1:
+                end = (r.state, attribution.CONVERSION)
+                journey, step = journey + 1, 0
+            elif i == len(rows) - 1:
+                end = (r.state, attribution.NULL)
+            else:
+                end = None
+            if end:
+                expected_moves[end] = expected_moves.get(end, 0) + 1
+            prev = r
+            checked += 1
+    assert checked == len(steps) > 1000
+    counted = attribution.transition_counts(attribution.journey_steps(sf001)).collect()
+    assert {(r["from_state"], r["to_state"]): r["num"] for r in counted} == expected_moves
