@@ -213,4 +213,44 @@ def campaign_removal_effect(cs: Clickstream) -> DataFrame:
     )
 
 
+def first_last_touch_attribution(cs: Clickstream) -> DataFrame:
+    """Purchases credited to the first and to the last step of each converting journey, per
+    state (each campaign and ``(no campaign)``), with the converting journeys touching it: the
+    single-touch baselines to read the removal effect against.
+
+    Each journey is reduced by one hash aggregate on (user, journey) with partial aggregation,
+    so a long journey of a very active user is combined across tasks before its final merge."""
+    steps = journey_steps(cs)
+    journeys = steps.groupBy("user_id", "journey").agg(
+        F.min_by("state", "step").alias("first_state"),
+        F.max_by("state", "step").alias("last_state"),
+        F.max("purchase_flag").alias("converted"),
+        F.collect_set("state").alias("states"),
+    ).where(F.col("converted") == 1)
+    touches = journeys.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("first_state").alias("state"), F.lit("first").alias("kind")),
+                F.struct(F.col("last_state").alias("state"), F.lit("last").alias("kind")),
+            )
+        ).alias("t")
+    ).select("t.state", "t.kind")
+    credited = touches.groupBy("state").agg(
+        F.count_if(F.col("kind") == "first").alias("first_touch_purchases"),
+        F.count_if(F.col("kind") == "last").alias("last_touch_purchases"),
+    )
+    touching = (
+        journeys.select(F.explode("states").alias("state"))
+        .groupBy("state")
+        .agg(F.count("*").alias("converting_journeys"))
+    )
+    return touching.join(credited, "state", "left").select(
+        F.col("state").alias("campaign_name"),
+        "converting_journeys",
+        F.coalesce("first_touch_purchases", F.lit(0)).cast("long").alias("first_touch_purchases"),
+        F.coalesce("last_touch_purchases", F.lit(0)).cast("long").alias("last_touch_purchases"),
+    )
+
+
 campaign_removal_effect_job = on_tables(campaign_removal_effect)
+first_last_touch_attribution_job = on_tables(first_last_touch_attribution)

@@ -167,3 +167,37 @@ def test_journey_steps_match_a_per_user_walk(sf001):
     assert checked == len(steps) > 1000
     counted = attribution.transition_counts(attribution.journey_steps(sf001)).collect()
     assert {(r["from_state"], r["to_state"]): r["num"] for r in counted} == expected_moves
+
+
+def test_single_touch_credit_matches_a_per_user_walk(sf001):
+    result = {
+        r["campaign_name"]: r
+        for r in attribution.first_last_touch_attribution(sf001).collect()
+    }
+    steps = attribution.journey_steps(sf001).toPandas()
+    first, last, touching = {}, {}, {}
+    for _, visits in steps.sort_values(["visit_start_time", "visit_id"]).groupby("user_id"):
+        journey = []
+        for r in visits.itertuples():
+            journey.append(r.state)
+            if r.purchase_flag == 1:
+                first[journey[0]] = first.get(journey[0], 0) + 1
+                last[journey[-1]] = last.get(journey[-1], 0) + 1
+                for state in set(journey):
+                    touching[state] = touching.get(state, 0) + 1
+                journey = []
+    assert set(result) == set(touching)
+    for state, row in result.items():
+        assert row["converting_journeys"] == touching[state]
+        assert row["first_touch_purchases"] == first.get(state, 0)
+        assert row["last_touch_purchases"] == last.get(state, 0)
+    purchases = int(steps["purchase_flag"].sum())
+    assert sum(r["first_touch_purchases"] for r in result.values()) == purchases
+
+
+def test_single_touch_credit_of_one_step_journeys(spark):
+    result = {
+        r["campaign_name"]: tuple(r)[1:]
+        for r in attribution.first_last_touch_attribution(_single_visit_users(spark)).collect()
+    }
+    assert result == {"Winter": (1, 1, 1), "Flash": (1, 1, 1), "(no campaign)": (2, 2, 2)}
