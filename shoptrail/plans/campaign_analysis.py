@@ -12,7 +12,7 @@ one conditional aggregate turned into rows with ``inline``, so no join or window
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.ratios import (
@@ -22,7 +22,8 @@ from shoptrail.functions.ratios import (
     signed_rounded_quotient,
     units_to_double,
 )
-from shoptrail.plans.campaign_table import VISIT_SUMMARY_SQL, visit_summary
+from shoptrail.operators.events import distinct_events
+from shoptrail.plans.campaign_table import PURCHASE_CODE, VISIT_SUMMARY_SQL, visit_summary
 from shoptrail.plans.runner import on_tables
 from shoptrail.plans.sqltext import pct_sql, pct_units_sql, rounded_quotient_sql
 from shoptrail.sources.tables import Clickstream
@@ -225,7 +226,47 @@ def campaign_daily_metrics(cs: Clickstream, summary: DataFrame | None = None) ->
     )
 
 
+NO_CAMPAIGN = "(no campaign)"
+
+
+def purchase_timing(cs: Clickstream) -> DataFrame:
+    """Per visit with a purchase: its first event time, the time of its first purchase (lowest
+    sequence number) and the number of events before that purchase. The window and the
+    aggregate both run on the visit partitioning of the deduplicated events."""
+    events = distinct_events(cs.events, ["event_type", "event_time"])
+    first_buy = F.min(F.when(F.col("event_type") == PURCHASE_CODE, F.col("sequence_number")))
+    marked = events.withColumn("_buy_seq", first_buy.over(Window.partitionBy("visit_id")))
+    seq, buy_seq = F.col("sequence_number"), F.col("_buy_seq")
+    return (
+        marked.where(buy_seq.isNotNull())
+        .groupBy("visit_id")
+        .agg(
+            F.min("event_time").alias("start_time"),
+            F.max(F.when(seq == buy_seq, F.col("event_time"))).alias("purchase_time"),
+            F.count_if(seq < buy_seq).alias("events_before"),
+        )
+    )
+
+
+def time_to_purchase(cs: Clickstream, summary: DataFrame | None = None) -> DataFrame:
+    """Per campaign running at the visit's start (``(no campaign)`` outside campaigns): the
+    purchasing visits, the mean and longest minutes from the visit's first event to its first
+    purchase, and the mean number of events before that purchase."""
+    visits = _visits(cs, summary).select(
+        "visit_id", F.coalesce("campaign_name", F.lit(NO_CAMPAIGN)).alias("campaign_name")
+    )
+    timed = visits.join(purchase_timing(cs), "visit_id", "inner")
+    minutes = F.timestamp_diff("MICROSECOND", "start_time", "purchase_time") / 60_000_000.0
+    return timed.groupBy("campaign_name").agg(
+        F.count("*").alias("purchasing_visits"),
+        F.avg(minutes).alias("avg_minutes_to_purchase"),
+        F.max(minutes).alias("max_minutes_to_purchase"),
+        F.avg(F.col("events_before").cast("double")).alias("avg_events_before_purchase"),
+    )
+
+
 items_purchased_by_exposure_job = on_tables(items_purchased_by_exposure)
+time_to_purchase_job = on_tables(time_to_purchase)
 campaign_user_exposure_job = on_tables(campaign_user_exposure)
 ad_segment_conversion_job = on_tables(ad_segment_conversion)
 purchase_rate_uplift_job = on_tables(purchase_rate_uplift)
@@ -352,3 +393,29 @@ SELECT campaign_name, CAST(visit_start_time AS DATE) AS visit_date,
        CAST(count(*) FILTER (WHERE purchase_flag = 1) AS BIGINT) AS purchases
 FROM {_VS} WHERE campaign_name IS NOT NULL GROUP BY 1, 2
 """
+
+TIME_TO_PURCHASE_SQL = f"""
+WITH ev AS (SELECT DISTINCT * FROM visit_events),
+b AS (
+    SELECT visit_id, min(sequence_number) FILTER (WHERE event_type = 3) AS buy_seq
+    FROM ev GROUP BY visit_id
+),
+t AS (
+    SELECT ev.visit_id, min(ev.event_time) AS start_time,
+           max(CASE WHEN ev.sequence_number = b.buy_seq THEN ev.event_time END) AS purchase_time,
+           count(*) FILTER (WHERE ev.sequence_number < b.buy_seq) AS events_before
+    FROM ev JOIN b ON ev.visit_id = b.visit_id
+    WHERE b.buy_seq IS NOT NULL GROUP BY ev.visit_id
+),
+m AS (
+    SELECT coalesce(vs.campaign_name, '{NO_CAMPAIGN}') AS campaign_name,
+           CAST(epoch_us(t.purchase_time) - epoch_us(t.start_time) AS DOUBLE) / 60000000.0
+               AS minutes,
+           CAST(t.events_before AS DOUBLE) AS events_before
+    FROM {_VS} JOIN t ON vs.visit_id = t.visit_id
+)
+SELECT campaign_name, CAST(count(*) AS BIGINT) AS purchasing_visits,
+       avg(minutes) AS avg_minutes_to_purchase, max(minutes) AS max_minutes_to_purchase,
+       avg(events_before) AS avg_events_before_purchase
+FROM m GROUP BY campaign_name
+"""

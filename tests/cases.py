@@ -177,6 +177,10 @@ EXACT_CASES = [
      campaign_analysis.CAMPAIGN_DAILY_METRICS_SQL,
      "campaign_name string, visit_date date, num_visits bigint, impressions bigint, "
      "clicks bigint, purchases bigint"),
+    ("time_to_purchase", campaign_analysis.time_to_purchase,
+     campaign_analysis.TIME_TO_PURCHASE_SQL,
+     "campaign_name string, purchasing_visits bigint, avg_minutes_to_purchase double, "
+     "max_minutes_to_purchase double, avg_events_before_purchase double"),
     ("digital_analysis_summary", reports.digital_analysis_summary,
      reports.DIGITAL_ANALYSIS_SUMMARY_SQL,
      "num_users bigint, avg_cookies double, percent_of_visits_with_purchase double, "
