@@ -266,7 +266,76 @@ def ordered_checkout_funnel(cs: Clickstream, checkout_page: int = 12) -> DataFra
     return counts.select(F.inline(F.array(*rows)))
 
 
+def funnel_drop_off(cs: Clickstream, checkout_page: int = 12) -> DataFrame:
+    """Per product category, the ordered funnel of :func:`ordered_checkout_funnel` run on that
+    category's products: visits reaching each stage, visits leaving after it without reaching
+    the next, and that loss as a share of the stage.
+
+    A visit enters a category's funnel with a page view of one of its products, advances with a
+    cart add of one of its products, then with a checkout view and a purchase, which count for
+    every category of the visit. Each visit's relevant events are collected once, in sequence
+    order, and folded per category with higher-order functions, so nothing is shuffled twice.
+    """
+    events = page_events(
+        cs, ["visit_id", "sequence_number"], page_columns=["product_id", "product_category"]
+    )
+    name, page = F.col("event_name"), F.col("page_id")
+    in_category = F.col("product_id").isNotNull() & F.col("product_category").isNotNull()
+    category_mask = F.when((name == PAGE_VIEW) & in_category, 1).otherwise(0) + F.when(
+        (name == ADD_TO_CART) & in_category, 2
+    ).otherwise(0)
+    visit_mask = F.when((name == PAGE_VIEW) & (page == checkout_page), 4).otherwise(0) + F.when(
+        name == PURCHASE, 8
+    ).otherwise(0)
+
+    def step(mask, category):
+        return F.when(
+            mask > 0,
+            F.struct(
+                F.col("sequence_number").alias("sequence_number"),
+                mask.alias("mask"),
+                category.alias("category"),
+            ),
+        )
+
+    # An event advances its category's stages and, separately, the stages shared by the visit.
+    both = F.array(
+        step(category_mask, F.col("product_category")),
+        step(visit_mask, F.lit(None).cast("string")),
+    )
+    steps = events.select("visit_id", F.explode(F.filter(both, lambda x: x.isNotNull())).alias("s"))
+    per_visit = steps.groupBy("visit_id").agg(F.sort_array(F.collect_list("s")).alias("steps"))
+    folded = per_visit.select(
+        F.explode(
+            F.expr(
+                "transform(array_distinct(transform(filter(steps, x -> (x.mask & 1) <> 0), "
+                "x -> x.category)), c -> named_struct('category', c, 'stage', "
+                "aggregate(steps, 0, (acc, x) -> IF(acc < 4 "
+                "AND (x.category = c OR x.category IS NULL) "
+                "AND (x.mask & shiftleft(1, acc)) <> 0, acc + 1, acc))))"
+            )
+        ).alias("f")
+    )
+    counts = folded.groupBy(F.col("f.category").alias("product_category")).agg(
+        *[F.count_if(F.col("f.stage") >= k).alias(f"n{k}") for k in range(1, 5)]
+    )
+    rows = []
+    for k, stage_name in enumerate(STAGES, start=1):
+        left = F.col(f"n{k}") - F.col(f"n{k + 1}") if k < 4 else F.lit(None).cast("long")
+        rows.append(
+            F.struct(
+                F.lit(k).alias("stage"),
+                F.lit(stage_name).alias("stage_name"),
+                F.col(f"n{k}").alias("num_visits"),
+                left.alias("left_after"),
+                pct(left, F.col(f"n{k}"), 2).cast("double").alias("drop_off_pct"),
+            )
+        )
+    return counts.select("product_category", F.inline(F.array(*rows)))
+
+
 product_stats_job = on_tables(product_stats)
+funnel_drop_off_job = on_tables(funnel_drop_off)
 product_category_stats_job = on_tables(product_category_stats)
 funnel_complete_job = on_tables(funnel_complete)
 monthly_product_funnel_job = on_tables(monthly_product_funnel)
@@ -437,3 +506,45 @@ UNION ALL SELECT 2, 'cart_add', n2, {pct_sql("n2", "n1", 2)} FROM n
 UNION ALL SELECT 3, 'checkout', n3, {pct_sql("n3", "n2", 2)} FROM n
 UNION ALL SELECT 4, 'purchase', n4, {pct_sql("n4", "n3", 2)} FROM n
 """
+
+FUNNEL_DROP_OFF_SQL = f"""
+WITH te AS ({PAGE_EVENTS}),
+s1 AS (
+    SELECT visit_id, product_category, min(sequence_number) AS q FROM te
+    WHERE event_name = 'Page View' AND product_id IS NOT NULL AND product_category IS NOT NULL
+    GROUP BY visit_id, product_category
+),
+s2 AS (
+    SELECT s1.visit_id, s1.product_category, min(te.sequence_number) AS q
+    FROM te JOIN s1 ON te.visit_id = s1.visit_id AND te.product_category = s1.product_category
+    WHERE te.event_name = 'Add to Cart' AND te.product_id IS NOT NULL AND te.sequence_number > s1.q
+    GROUP BY s1.visit_id, s1.product_category
+),
+s3 AS (
+    SELECT s2.visit_id, s2.product_category, min(te.sequence_number) AS q
+    FROM te JOIN s2 ON te.visit_id = s2.visit_id
+    WHERE te.event_name = 'Page View' AND te.page_id = 12 AND te.sequence_number > s2.q
+    GROUP BY s2.visit_id, s2.product_category
+),
+s4 AS (
+    SELECT s3.visit_id, s3.product_category, min(te.sequence_number) AS q
+    FROM te JOIN s3 ON te.visit_id = s3.visit_id
+    WHERE te.event_name = 'Purchase' AND te.sequence_number > s3.q
+    GROUP BY s3.visit_id, s3.product_category
+),
+n AS (
+    SELECT c.product_category,
+        (SELECT count(*) FROM s1 WHERE s1.product_category = c.product_category) AS n1,
+        (SELECT count(*) FROM s2 WHERE s2.product_category = c.product_category) AS n2,
+        (SELECT count(*) FROM s3 WHERE s3.product_category = c.product_category) AS n3,
+        (SELECT count(*) FROM s4 WHERE s4.product_category = c.product_category) AS n4
+    FROM (SELECT DISTINCT product_category FROM s1) c
+)
+SELECT product_category, 1 AS stage, 'product_view' AS stage_name,
+       CAST(n1 AS BIGINT) AS num_visits, CAST(n1 - n2 AS BIGINT) AS left_after,
+       {pct_sql("n1 - n2", "n1", 2)} AS drop_off_pct FROM n
+UNION ALL SELECT product_category, 2, 'cart_add', n2, n2 - n3, {pct_sql("n2 - n3", "n2", 2)} FROM n
+UNION ALL SELECT product_category, 3, 'checkout', n3, n3 - n4, {pct_sql("n3 - n4", "n3", 2)} FROM n
+UNION ALL SELECT product_category, 4, 'purchase', n4, CAST(NULL AS BIGINT),
+       CAST(NULL AS DOUBLE) FROM n
+"""

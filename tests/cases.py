@@ -177,6 +177,9 @@ EXACT_CASES = [
      campaign_analysis.CAMPAIGN_DAILY_METRICS_SQL,
      "campaign_name string, visit_date date, num_visits bigint, impressions bigint, "
      "clicks bigint, purchases bigint"),
+    ("funnel_drop_off", funnel.funnel_drop_off, funnel.FUNNEL_DROP_OFF_SQL,
+     "product_category string, stage int, stage_name string, num_visits bigint, "
+     "left_after bigint, drop_off_pct double"),
     ("time_to_purchase", campaign_analysis.time_to_purchase,
      campaign_analysis.TIME_TO_PURCHASE_SQL,
      "campaign_name string, purchasing_visits bigint, avg_minutes_to_purchase double, "

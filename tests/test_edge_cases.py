@@ -186,3 +186,19 @@ def test_empty_tables(spark, name, analysis, sql, schema):
     frames = {k: v.iloc[0:0] for k, v in edge_frames().items()}
     columns, expected = duck_rows(sql, frames=frames)
     assert as_multiset(df.collect()) == as_multiset(expected)
+
+
+def test_funnel_drop_off_per_category(cs):
+    got = sorted(rows(funnel.funnel_drop_off(cs)))
+    # Category A: v1 buys after checkout, v2 reaches checkout, v3, v4 and v7 stop at the cart
+    # (v3 buys without viewing the checkout page). Category B: v5 stops at the cart.
+    assert got == [
+        ("A", 1, "product_view", 5, 0, 0.0),
+        ("A", 2, "cart_add", 5, 3, 60.0),
+        ("A", 3, "checkout", 2, 1, 50.0),
+        ("A", 4, "purchase", 1, None, None),
+        ("B", 1, "product_view", 1, 0, 0.0),
+        ("B", 2, "cart_add", 1, 1, 100.0),
+        ("B", 3, "checkout", 0, 0, None),
+        ("B", 4, "purchase", 0, None, None),
+    ]
