@@ -9,11 +9,12 @@ whole-table runs are compared with their SQL statements on the shared tables.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shoptrail.plans.campaign_table import visit_summary
 from shoptrail.plans.funnel import product_stats
@@ -222,3 +223,16 @@ def test_visit_streams_match_batch_tables(spark, data_root):
     assert _same(jobs.visit_summary_stream_job(spark, path), visit_summary(cs))
     assert _same(jobs.visit_summary_upsert_job(spark, path), visit_summary(cs))
     assert _same(jobs.product_stats_stream_job(spark, path), product_stats(cs))
+
+
+def test_date_bounded_lookup_prunes_partitions(spark, tmp_path):
+    location = str(tmp_path / "store")
+    rows = edge_clickstream(spark).events.withColumn("event_date", F.to_date("event_time"))
+    versions.write_version(rows, location, 0, partition_by=["event_date"])
+    window = F.col("event_date").between(F.lit(date(2020, 1, 10)), F.lit(date(2020, 1, 12)))
+    stored = versions.all_versions(spark, location, EVENT_COLUMNS, before=1, where=window)
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    pruned = [line for line in plan.splitlines() if "PartitionFilters" in line]
+    assert pruned and "event_date" in pruned[0].split("PartitionFilters")[1].split("]")[0]
+    dates = {r["event_time"].date() for r in stored.collect()}
+    assert dates and all(date(2020, 1, 10) <= d <= date(2020, 1, 12) for d in dates)
