@@ -202,3 +202,15 @@ def test_funnel_drop_off_per_category(cs):
         ("B", 3, "checkout", 0, 0, None),
         ("B", 4, "purchase", 0, None, None),
     ]
+
+
+def test_time_to_purchase_per_campaign(cs):
+    got = sorted(rows(campaign_analysis.time_to_purchase(cs)))
+    # v1 starts in Winter and buys at its eighth event; v4 starts where Winter and Flash overlap
+    # (the later-starting Flash wins) and buys at its fourth; v3 starts a minute before Winter
+    # and buys at its fifth; v5 buys twice, first at its second event.
+    assert got == [
+        ("(no campaign)", 2, 2.5, 4.0, 2.5),
+        ("Flash", 1, 3.0, 3.0, 3.0),
+        ("Winter", 1, 7.0, 7.0, 7.0),
+    ]
