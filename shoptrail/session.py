@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins from runtime sizes, merges
 # small shuffle partitions and splits skewed ones (the crawler cookie holds a large share of
@@ -47,16 +48,30 @@ def shared_work_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for saved tables and checkpoints.
 
     It is the session's checkpoint folder (``spark.checkpoint.dir`` or the one set on the
-    SparkContext). Jobs never fall back to a machine-local temporary folder.
+    SparkContext). Only a session that runs in one process (master ``local[...]``) gets a new
+    temporary folder when none is set; a cluster session without one is an error, because
+    executors cannot read each other's local files.
     """
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    folder = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
-        )
+        if not context.master.startswith("local[") and context.master != "local":
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
+            )
+        folder = tempfile.mkdtemp(prefix="shoptrail-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """``frame`` computed once and kept in the shared folder, so that later reads neither repeat
+    the work nor depend on an executor that may be gone."""
+    shared_work_dir(frame.sparkSession)
+    return frame.checkpoint()
+
+
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, not yet existing location for a table named ``name`` under the shared folder."""
     return f"{shared_work_dir(spark)}/shoptrail/{name}-{uuid.uuid4().hex[:12]}"
