@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.llm import mixing, packing, quality, simhash, toxicity
+from shoptrail.llm import mixing, packing, simhash, text_quality, toxicity
 from shoptrail.llm.tables import corpus_table
 from shoptrail.session import fresh_location
 
@@ -22,8 +22,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents of sufficient quality."""
-    model = quality.fit_quality(docs, corpus_table(spark, sf_dir, "labels"))
-    return quality.keep_good(docs, model)
+    model = text_quality.fit_quality(docs, corpus_table(spark, sf_dir, "labels"))
+    return text_quality.keep_good(docs, model)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
