@@ -7,14 +7,14 @@ from shoptrail.operators.events import (
     named_events,
     page_events,
 )
-from shoptrail.operators.owners import cookie_owners, latest_owner
+from shoptrail.operators.owners import cookie_owners, with_latest_owner
 
 __all__ = [
     "campaign_calendar",
     "cookie_owners",
     "distinct_events",
     "enrich_events",
-    "latest_owner",
+    "with_latest_owner",
     "named_events",
     "page_events",
     "tag_campaigns",

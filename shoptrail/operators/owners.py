@@ -8,7 +8,7 @@ events into one task; adaptive execution splits what skew is left.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -17,8 +17,19 @@ def cookie_owners(users: DataFrame) -> DataFrame:
     return users.select("cookie_id", "user_id").dropDuplicates()
 
 
-def latest_owner(users: DataFrame) -> DataFrame:
-    """``(cookie_id, user_id)``: for each cookie, the owner with the latest start_date, ties
-    going to the highest user_id."""
-    best = F.max(F.struct("start_date", "user_id"))
-    return users.groupBy("cookie_id").agg(best["user_id"].alias("user_id"))
+def with_latest_owner(visits: DataFrame, users: DataFrame) -> DataFrame:
+    """``visits`` (one row per visit_id, with its cookie_id) of registered cookies, with the user_id
+    of the cookie's owner with the latest start_date, ties going to the highest user_id.
+
+    The plain ownership rows are joined and the owner is picked per visit afterwards: only then can
+    adaptive execution split the visits of one very active cookie over several tasks.
+    """
+    newest = Window.partitionBy("visit_id").orderBy(
+        F.desc_nulls_last("start_date"), F.desc_nulls_last("user_id")
+    )
+    return (
+        visits.join(users.select("cookie_id", "start_date", "user_id"), "cookie_id")
+        .withColumn("owner_rank", F.row_number().over(newest))
+        .where("owner_rank = 1")
+        .drop("owner_rank", "start_date")
+    )

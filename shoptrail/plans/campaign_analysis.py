@@ -167,7 +167,7 @@ def purchase_rate_uplift(cs: Clickstream, summary: DataFrame | None = None) -> D
                 F.lit(control).alias("control"),
                 units_to_double(rate[treatment], 2).alias("treatment_rate"),
                 units_to_double(rate[control], 2).alias("control_rate"),
-                units_to_double(gap, 2).alias("uplift_points"),
+                units_to_double(F.when(rate[control] != 0, gap), 2).alias("uplift_points"),
                 units_to_double(
                     signed_rounded_quotient(gap, rate[control], 2, scale=100), 2
                 ).alias("uplift_percent"),
@@ -355,7 +355,7 @@ joined AS (
 SELECT treatment, control,
        CAST(tr AS DOUBLE) / 100 AS treatment_rate,
        CAST(cr AS DOUBLE) / 100 AS control_rate,
-       CAST(tr - cr AS DOUBLE) / 100 AS uplift_points,
+       CASE WHEN cr > 0 THEN CAST(tr - cr AS DOUBLE) / 100 END AS uplift_points,
        CASE WHEN cr > 0 THEN sign(tr - cr) * CAST(({pct_units_sql("abs(tr - cr)", "cr", 2)})
            AS DOUBLE) / 100 END AS uplift_percent
 FROM joined

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.campaigns import running_at, strictly_containing, with_day_campaigns
 from shoptrail.operators.events import distinct_events
-from shoptrail.operators.owners import cookie_owners, latest_owner
+from shoptrail.operators.owners import cookie_owners, with_latest_owner
 from shoptrail.plans.runner import on_tables
 from shoptrail.plans.sqltext import DISTINCT_EVENTS
-from shoptrail.session import fresh_location
+from shoptrail.session import saved_location
 from shoptrail.sources.sinks import materialize
 from shoptrail.sources.tables import Clickstream, load_clickstream
 
@@ -203,7 +203,7 @@ def visit_summary(cs: Clickstream) -> DataFrame:
         F.count_if(t == CLICK_CODE).alias("click"),
         F.sort_array(F.collect_list(cart_entry)).alias("cart"),
     )
-    owned = per_visit.join(latest_owner(cs.users), "cookie_id", "inner")
+    owned = with_latest_owner(per_visit, cs.users)
     dated = with_day_campaigns(owned, "visit_start_time", cs.campaigns)
     return dated.select(
         "user_id",
@@ -223,7 +223,8 @@ def campaign_to_cart_saved(spark, path: str) -> DataFrame:
     """Build the campaign table from the tables under ``path``, save it under the shared work
     folder and return the saved table."""
     table = campaign_to_cart(load_clickstream(spark, path))
-    return materialize(table, fresh_location(spark, "campaign_to_cart"))
+    location = saved_location(spark, "campaign_to_cart", path)
+    return materialize(table, location, mode="overwrite")
 
 
 campaign_to_cart_job = campaign_to_cart_saved

@@ -17,7 +17,7 @@ from shoptrail.plans import behaviour, funnel, insights
 from shoptrail.plans.campaign_table import campaign_to_cart
 from shoptrail.plans.funnel import product_category_stats, product_stats
 from shoptrail.plans.insights import cart_item_count, exposed, unexposed
-from shoptrail.session import fresh_location
+from shoptrail.session import fresh_location, saved_location
 from shoptrail.sources.sinks import materialize
 from shoptrail.sources.tables import Clickstream, load_clickstream
 
@@ -125,7 +125,7 @@ def campaign_insights(table: DataFrame) -> DataFrame:
     )
     t = per_visit.agg(
         *[
-            F.sum(c).alias(c)
+            F.coalesce(F.sum(c), F.lit(0)).alias(c)  # counts are 0 without any visit
             for c in per_visit.columns
             if c not in ("user_id", "visit_id", "exposed_items", "unexposed_items")
         ],
@@ -181,17 +181,17 @@ def digital_analysis_summary_saved(spark: SparkSession, path: str) -> DataFrame:
 
 
 def product_funnel_build_job(spark: SparkSession, path: str) -> DataFrame:
-    """Build and save the funnel tables of the tables under ``path`` in a new folder of the
-    shared work area, and report from them."""
+    """Build the funnel tables of the tables under ``path``, replacing those of an earlier run, and
+    report from them. Later jobs find them at ``saved_location(spark, "product_funnel", path)``."""
     return product_funnel_build(
-        load_clickstream(spark, path), fresh_location(spark, "product_funnel")
+        load_clickstream(spark, path), saved_location(spark, "product_funnel", path)
     )
 
 
 def campaign_insights_report_job(spark: SparkSession, path: str) -> DataFrame:
     """Build and save the campaign table of the tables under ``path`` and report from it."""
     return campaign_insights_report(
-        load_clickstream(spark, path), fresh_location(spark, "campaign_to_cart")
+        load_clickstream(spark, path), saved_location(spark, "campaign_to_cart_report", path)
     )
 
 
@@ -203,15 +203,17 @@ def materialize_product_stats(spark: SparkSession, path: str) -> DataFrame:
 
 
 def product_stats_saved(spark: SparkSession, path: str) -> DataFrame:
-    """Build ``product_stats`` of the tables under ``path``, save it as a table for later
-    queries, and return the saved table."""
-    return materialize_product_stats(spark, path)
+    """Build ``product_stats`` of the tables under ``path``, save it for later queries at
+    ``saved_location(spark, "product_stats", path)``, and return the saved table."""
+    stats = product_stats(load_clickstream(spark, path))
+    return materialize(stats, saved_location(spark, "product_stats", path), mode="overwrite")
 
 
 def product_category_stats_saved(spark: SparkSession, path: str) -> DataFrame:
     """Build ``product_category_stats``, save it as a table, and return the saved table."""
     stats = product_category_stats(load_clickstream(spark, path))
-    return materialize(stats, fresh_location(spark, "product_category_stats"))
+    location = saved_location(spark, "product_category_stats", path)
+    return materialize(stats, location, mode="overwrite")
 
 
 digital_analysis_summary_job = digital_analysis_summary_saved

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,3 +76,9 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, not yet existing location for a table named ``name`` under the shared folder."""
     return f"{shared_work_dir(spark)}/shoptrail/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def saved_location(spark: SparkSession, name: str, source: str) -> str:
+    """Where the table ``name`` derived from the tables under ``source`` is kept: always the same
+    place in the shared folder, so a rerun replaces it and later queries find it."""
+    return f"{shared_work_dir(spark)}/shoptrail/saved/{name}-{zlib.crc32(source.encode()):08x}"

@@ -2,7 +2,7 @@
 
 Raw event files land in a folder. Each load reads only the files not yet committed (a stream
 with ``availableNow`` and a checkpoint), with the declared schema, so a file with other column
-types fails the load rather than being coerced. Per batch, rows are deduplicated, checked
+types, or without one of them, fails the load rather than being coerced. Per batch, rows are deduplicated, checked
 against the page and event-code dimensions, and split: valid rows go to the clean table,
 partitioned by ``event_date``; invalid rows go once, with their reason, to a quarantine table.
 A row delivered again in a later batch is recognised by an anti-join with the clean rows of the
@@ -29,7 +29,7 @@ from shoptrail.sources.tables import (
     table_path,
 )
 from shoptrail.streaming import versions
-from shoptrail.streaming.source import event_stream, for_each_batch
+from shoptrail.streaming.source import event_stream, for_each_batch, require_columns, unseen
 
 CLEAN_FOLDER = "clean"
 _BATCH_FIELD = T.StructField(versions.BATCH, T.LongType())
@@ -55,7 +55,7 @@ def ingest_batch(cs: Clickstream, batch: DataFrame, root: str, batch_id: int) ->
         if earlier is not None:
             dates = [r[0] for r in valid.select("event_date").distinct().collect()]
             seen = earlier.where(F.col("event_date").isin(dates))
-            valid = valid.join(seen, [*EVENT_KEY, "event_date"], "left_anti")
+            valid = unseen(valid, seen, [*EVENT_KEY, "event_date"])
         versions.write_version(
             valid.select(*EVENT_COLUMNS, "event_date"), clean_at, batch_id, ["event_date"]
         )
@@ -64,7 +64,7 @@ def ingest_batch(cs: Clickstream, batch: DataFrame, root: str, batch_id: int) ->
         invalid = checked.where(F.col("reason").isNotNull()).select(*EVENT_COLUMNS, "reason")
         rejected = _earlier(spark, quarantine_at, [*EVENT_COLUMNS, "reason"], batch_id)
         if rejected is not None:
-            invalid = invalid.join(rejected, [*EVENT_COLUMNS, "reason"], "left_anti")
+            invalid = unseen(invalid, rejected, EVENT_COLUMNS)
         versions.write_version(invalid, quarantine_at, batch_id)
     finally:
         checked.unpersist()
@@ -75,6 +75,7 @@ def ingest_events(cs: Clickstream, landing: str, root: str) -> None:
     the checkpoint under ``root`` records which files are done."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        require_columns(batch)
         ingest_batch(cs, batch, root, batch_id)
 
     for_each_batch(event_stream(cs.spark, landing), load, f"{root}/_checkpoint")

@@ -22,24 +22,20 @@ from shoptrail.sources.tables import (
     table_path,
 )
 from shoptrail.streaming import versions
-from shoptrail.streaming.source import drop_redelivered, event_stream, for_each_batch, run_available
+from shoptrail.streaming.source import MAX_FILES, event_stream, for_each_batch, store_new_events
 from shoptrail.streaming.visits import merge_visit_batch, product_stats_table, visit_summary_table
 
 COUNT_KEY = ["window_start", "event_type"]
 
 
-def dedupe_events(events: DataFrame, output: str, checkpoint: str, disorder: str = "6 hours"):
-    """Append each distinct event of the stream ``events`` once to the Parquet table at
-    ``output``, partitioned by event date. The file sink commits every batch atomically through
-    its log, so readers of ``output`` never see a batch twice or half of one."""
-    clean = drop_redelivered(events, disorder).withColumn("event_date", event_date("event_time"))
-    writer = (
-        clean.writeStream.format("parquet")
-        .option("path", output)
-        .partitionBy("event_date")
-        .outputMode("append")
-    )
-    run_available(writer, checkpoint)
+def dedupe_events(events: DataFrame, output: str, checkpoint: str) -> None:
+    """Add each distinct event of the stream ``events`` once to the Parquet table at ``output``,
+    partitioned by event date and batch. A replayed batch replaces its own rows."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        store_new_events(batch, output, batch_id)
+
+    for_each_batch(events, store, checkpoint)
 
 
 def dedupe_events_stream_job(spark: SparkSession, path: str) -> DataFrame:
@@ -78,14 +74,15 @@ def event_counts(
     location: str,
     checkpoint: str,
     max_delay_days: int = 7,
-    disorder: str = "6 hours",
 ) -> None:
-    """Keep hourly event counts per type at ``location`` current from the stream ``events``."""
+    """Keep hourly event counts per type at ``location`` current from the stream ``events``. The
+    distinct events counted so far are kept beside it, so that no copy counts twice."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_hourly_counts(batch, location, batch_id, max_delay_days)
+        new = store_new_events(batch, f"{location.rstrip('/')}_events", batch_id)
+        merge_hourly_counts(new, location, batch_id, max_delay_days)
 
-    for_each_batch(drop_redelivered(events, disorder), merge, checkpoint)
+    for_each_batch(events, merge, checkpoint)
 
 
 def event_counts_table(spark: SparkSession, location: str) -> DataFrame:
@@ -110,7 +107,7 @@ def keep_visit_tables(
     root: str,
     summary: bool = True,
     products: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = MAX_FILES,
     visit_span_days: int | None = None,
 ) -> None:
     """Merge every event file landed in ``landing`` and not merged before into the visit tables
@@ -135,7 +132,7 @@ def _visit_stream(
     name: str,
     summary: bool,
     products: bool,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = MAX_FILES,
 ) -> str:
     root = fresh_location(spark, name)
     keep_visit_tables(

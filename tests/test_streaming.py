@@ -236,3 +236,53 @@ def test_date_bounded_lookup_prunes_partitions(spark, tmp_path):
     assert pruned and "event_date" in pruned[0].split("PartitionFilters")[1].split("]")[0]
     dates = {r["event_time"].date() for r in stored.collect()}
     assert dates and all(date(2020, 1, 10) <= d <= date(2020, 1, 12) for d in dates)
+
+
+def test_late_rows_are_kept_and_late_copies_are_not(spark, tmp_path):
+    """A new row that lands days behind the newest one is stored and counted, its copy isn't."""
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing_old").mkdir()
+    new, old, other = event_rows()[:3]
+    newest = _received(new, datetime(2020, 6, 1))
+    late = _received(old, old[5] + timedelta(hours=1))
+    _land(tmp_path / "landing_old", 0, [other])  # a sibling folder that isn't read
+    for i, rows in enumerate([[newest], [late], [late, newest]]):
+        _land(tmp_path / "landing", i, rows)
+        for run in (jobs.dedupe_events, jobs.event_counts):
+            name = run.__name__
+            stream = event_stream(spark, f"{tmp_path}/landing")
+            run(stream, f"{tmp_path}/{name}", f"{tmp_path}/{name}_checkpoint")
+    stored = spark.read.parquet(f"{tmp_path}/dedupe_events").select(*EVENT_COLUMNS)
+    assert sorted(map(tuple, stored.collect())) == sorted([newest, late])
+    counts = jobs.event_counts_table(spark, f"{tmp_path}/event_counts")
+    assert counts.agg(F.sum("num_events")).first()[0] == 1  # the newest came over 7 days late
+
+
+def test_rejected_row_is_stored_once(spark, tmp_path):
+    """A row without a page that is delivered in two batches is quarantined once."""
+    cs, row = edge_clickstream(spark), event_rows()[0]
+    bad = (*row[:2], None, *row[3:])
+    (tmp_path / "landing").mkdir()
+    for i in range(2):
+        _land(tmp_path / "landing", i, [bad, row])
+        ingest.ingest_events(cs, f"{tmp_path}/landing", f"{tmp_path}/tables")
+    rejected = ingest.quarantined_events(spark, f"{tmp_path}/tables").collect()
+    assert [r["reason"] for r in rejected] == ["null_page"]
+    assert ingest.clean_events(spark, f"{tmp_path}/tables").count() == 1
+
+
+@pytest.mark.parametrize("column", EVENT_COLUMNS)
+def test_file_without_a_column_fails_the_load(spark, tmp_path, column):
+    (tmp_path / "landing").mkdir()
+    _land(tmp_path / "landing", 0, event_rows()[:2])
+    path = f"{tmp_path}/landing/part-0000.parquet"
+    pq.write_table(pq.read_table(path).drop_columns([column]), path)
+    with pytest.raises(Exception, match=f"no column {column}"):
+        ingest.ingest_events(edge_clickstream(spark), f"{tmp_path}/landing", f"{tmp_path}/tables")
+
+
+def test_files_per_date_do_not_follow_the_tasks(spark, tmp_path):
+    day = F.to_date(F.lit("2020-01-01"))
+    rows = spark.range(1000).repartition(50).withColumn("event_date", day)
+    versions.write_version(rows, f"{tmp_path}/t", 0, ["event_date"])
+    assert len(list(tmp_path.rglob("part-*.parquet"))) == 1
