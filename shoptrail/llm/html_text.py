@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.tables import corpus_table
 
-# Labelled pages that the scores are learned from, at most.
-MAX_LABELLED = 2000
+# Places that get a score of their own, at most: the most frequent ones.
 MAX_PLACES = 5000
 
 # Elements whose content is no text of the page.
@@ -152,11 +151,10 @@ def main_text(page: str | None, scores: dict[str, float]) -> str:
     return "\n".join(b.text for b in blocks[best_start:best_end] if not b.apart)
 
 
-def word_scores(pages: DataFrame, max_labelled: int = MAX_LABELLED) -> dict[str, float]:
-    """Log odds that a word of a place belongs to the content, from pages that mark theirs.
+def word_scores(pages: DataFrame) -> dict[str, float]:
+    """Log odds that a word of a place belongs to the content, from all pages that mark theirs.
 
-    Uses at most ``max_labelled`` marked pages and returns the ``MAX_PLACES`` most frequent places;
-    places are an element's name and up to three words of its class, id or role.
+    A place is an element's name and up to three words of its class, id or role.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,8 +179,7 @@ def word_scores(pages: DataFrame, max_labelled: int = MAX_LABELLED) -> dict[str,
         F.lower("html").rlike("<(article|main)[\\s>]")
     )
     rows = (
-        marked.limit(max_labelled)
-        .mapInArrow(counted, "place string, inside long, outside long")
+        marked.mapInArrow(counted, "place string, inside long, outside long")
         .groupBy("place")
         .agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
         .orderBy(F.desc(F.col("inside") + F.col("outside")), "place")
