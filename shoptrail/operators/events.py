@@ -72,8 +72,3 @@ def enrich_events(cs: Clickstream) -> DataFrame:
     return enriched.select(
         *EVENT_COLUMNS, "event_name", "page_name", "product_category", "product_id"
     )
-
-
-def visit_has(name_col: str, name: str):
-    """Whether an event is named ``name`` (names are compared exactly)."""
-    return F.col(name_col) == F.lit(name)

@@ -34,7 +34,8 @@ def stationary_scores(
 ) -> DataFrame:
     """``(page_id, score)`` for every page seen in ``transitions`` (columns ``from_page_id``,
     ``to_page_id``, ``num_transitions``). Iterates until the L1 change between steps is below
-    ``tolerance``; the error left is at most ``tolerance * damping / (1 - damping)``."""
+    ``tolerance``; the error left is at most ``tolerance * damping / (1 - damping)``. Fails if that takes more than
+    ``max_iterations`` steps."""
     spark = transitions.sparkSession
     _ensure_checkpoint_dir(spark)
     edges = transitions.select(
@@ -62,7 +63,7 @@ def stationary_scores(
         return nodes.select("page_id", F.lit(0.0).alias("score"))
     scores = nodes.withColumn("score", F.lit(1.0 / n))
     dangling_mass = scores.where("dangling").agg(F.sum("score")).first()[0] or 0.0
-    for step in range(1, max_iterations + 1):
+    for _ in range(max_iterations):
         inflow = (
             probs.join(scores.select(F.col("page_id").alias("src"), "score"), "src")
             .groupBy(F.col("dst").alias("page_id"))
@@ -87,8 +88,8 @@ def stationary_scores(
         scores = updated.drop("previous")
         dangling_mass = stats["dm"] or 0.0
         if stats["delta"] < tolerance:
-            break
-    return scores.select("page_id", "score")
+            return scores.select("page_id", "score")
+    raise RuntimeError(f"the scores still change by {stats['delta']} after {max_iterations} steps")
 
 
 def page_transition_stationary(cs: Clickstream, damping: float = 0.85) -> DataFrame:

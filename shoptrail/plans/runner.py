@@ -23,8 +23,3 @@ def on_tables(
         analysis.__doc__ or ""
     )
     return job
-
-
-def load(spark: SparkSession, path: str) -> Clickstream:
-    """Shorthand for :func:`shoptrail.sources.load_clickstream`."""
-    return load_clickstream(spark, path)
