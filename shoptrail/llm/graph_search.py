@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm.tables import corpus_table
 from shoptrail.llm.vectors import (
     BLOCK_VECTORS, MIN_BLOCKS, blocks, every_nth, finite_vectors, search_blocks, stacked,
-)  # isort: skip
+)
 from shoptrail.session import checkpointed
 
 TOP = 20

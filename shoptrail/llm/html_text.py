@@ -36,23 +36,23 @@ APART_NAMES = {
     "notice", "pager", "pagination", "popup", "promo", "promoted", "related", "replies", "search",
     "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe",
     "toolbar", "widget",
-}
+}
 CONTENT = {"article", "main"}
 BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog",
     "div", "dl", "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4",
     "h5", "h6", "header", "hr", "html", "li", "main", "menu", "nav", "ol", "p", "pre", "section",
     "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
-}
+}
 VOID = {
     "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr",
-}
+}
 
 # How often words of a place lie in and outside the content, before any page is seen.
 PRIOR = {
     "p": (20, 2), "h1": (10, 2), "h2": (10, 2), "h3": (10, 2), "blockquote": (10, 2), "pre": (10, 2),
     "li": (6, 3), "td": (6, 3), "div": (6, 3), "": (6, 3),
-}
+}
 TAG_COST = 0.3
 LINK_COST = 1.0
 
