@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.plans.campaign_table import visit_summary
 from shoptrail.plans.runner import on_tables
+from shoptrail.session import checkpointed
 from shoptrail.sources.tables import Clickstream
 
 START, CONVERSION, NULL, NO_CAMPAIGN = "(start)", "(conversion)", "(null)", "(no campaign)"
@@ -132,46 +133,43 @@ def transition_counts(steps: DataFrame) -> DataFrame:
     return every.groupBy("from_state", "to_state").agg(F.count("*").alias("num"))
 
 
-def _conversion_probability(states, counts, removed: str | None = None) -> float:
-    """Probability of reaching ``(conversion)`` from ``(start)`` in the absorbing chain."""
-    index = {s: i for i, s in enumerate(states)}
-    n = len(states)
-    p = np.zeros((n, n))
+def conversion_without_each(counts) -> tuple[float, dict[str, float]]:
+    """From ``(from_state, to_state, num)`` rows, the probability of getting from ``(start)`` to
+    ``(conversion)``, and for each state that of getting there without passing through it.
+
+    One inverse serves all states: what a state takes along when it goes is the probability of
+    ever reaching it times that of converting from there.
+    """
+    states = sorted({s for src, dst, _ in counts for s in (src, dst)} - {START, CONVERSION, NULL})
+    index = {s: i for i, s in enumerate([START, *states])}
+    moves = np.zeros((len(index), len(index)))
+    converts, total = np.zeros((2, len(index)))
     for src, dst, num in counts:
-        if removed is not None and dst == removed:
-            dst = NULL
-        p[index[src], index[dst]] += num
-    for absorbing in (CONVERSION, NULL):
-        p[index[absorbing], :] = 0.0
-        p[index[absorbing], index[absorbing]] = 1.0
-    if removed is not None:
-        p[index[removed], :] = 0.0
-        p[index[removed], index[NULL]] = 1.0
-    rows = p.sum(axis=1, keepdims=True)
-    p = np.divide(p, rows, out=np.zeros_like(p), where=rows > 0)
-    transient = [i for s, i in index.items() if s not in (CONVERSION, NULL)]
-    q = p[np.ix_(transient, transient)]
-    r = p[transient, index[CONVERSION]]
-    solved = np.linalg.solve(np.eye(len(transient)) - q, r)
-    return float(solved[transient.index(index[START])])
+        total[index[src]] += num
+        if dst == CONVERSION:
+            converts[index[src]] += num
+        elif dst != NULL:
+            moves[index[src], index[dst]] += num
+    total = np.maximum(total, 1)
+    visits = np.linalg.inv(np.eye(len(index)) - moves / total[:, None])  # expected visits
+    conversion = visits @ (converts / total)
+    lost = visits[0] / np.diag(visits) * conversion
+    return float(conversion[0]), {s: float(conversion[0] - lost[index[s]]) for s in states}
 
 
 def campaign_removal_effect(cs: Clickstream) -> DataFrame:
     """Per state (each campaign and ``(no campaign)``): journeys and purchases touching it, the
     conversion probability without it, its removal effect and its attributed purchases."""
-    steps = journey_steps(cs).persist()
+    steps = checkpointed(journey_steps(cs))
     counts_df = transition_counts(steps)
     num_states = counts_df.select("from_state").union(counts_df.select("to_state")).distinct()
     if num_states.count() > MAX_STATES:
         raise ValueError("too many journey states to solve the chain on one machine")
-    counts = [tuple(r) for r in counts_df.collect()]
-    states = sorted({s for src, dst, _ in counts for s in (src, dst)} | {START, CONVERSION, NULL})
-    base = _conversion_probability(states, counts)
-    channels = [s for s in states if s not in (START, CONVERSION, NULL)]
-    effects = {}
-    for channel in channels:
-        without = _conversion_probability(states, counts, removed=channel)
-        effects[channel] = (without, 1.0 - without / base if base > 0 else 0.0)
+    base, without_each = conversion_without_each([tuple(r) for r in counts_df.collect()])
+    effects = {
+        channel: (without, 1.0 - without / base if base > 0 else 0.0)
+        for channel, without in without_each.items()
+    }
     total_effect = sum(e for _, e in effects.values())
 
     journeys = steps.groupBy("user_id", "journey").agg(

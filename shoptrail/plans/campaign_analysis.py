@@ -12,7 +12,7 @@ one conditional aggregate turned into rows with ``inline``, so no join or window
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.ratios import (
@@ -22,11 +22,12 @@ from shoptrail.functions.ratios import (
     signed_rounded_quotient,
     units_to_double,
 )
-from shoptrail.operators.events import distinct_events
+from shoptrail.operators.campaigns import strictly_containing, with_day_campaigns
+from shoptrail.operators.events import ADD_TO_CART, PURCHASE, distinct_events, page_events
 from shoptrail.plans.campaign_table import PURCHASE_CODE, VISIT_SUMMARY_SQL, visit_summary
 from shoptrail.plans.runner import on_tables
-from shoptrail.plans.sqltext import pct_sql, pct_units_sql, rounded_quotient_sql
-from shoptrail.sources.tables import Clickstream
+from shoptrail.plans.sqltext import PAGE_EVENTS, pct_sql, pct_units_sql, rounded_quotient_sql
+from shoptrail.sources.tables import Clickstream, load_clickstream
 
 
 def _visits(cs: Clickstream, summary: DataFrame | None) -> DataFrame:
@@ -265,6 +266,63 @@ def time_to_purchase(cs: Clickstream, summary: DataFrame | None = None) -> DataF
     )
 
 
+def campaign_product_lift(cs: Clickstream, promotions: DataFrame) -> DataFrame:
+    """Per campaign and product it promoted, whether the product had a larger share of all items
+    bought during the campaign than outside it. ``promotions`` has campaign_id and product_id.
+
+    Items are cart adds of purchasing visits. They are counted per product and set of campaigns
+    running at that moment, so everything after that first aggregate works on a small table.
+    """
+    events = page_events(cs, ["visit_id", "sequence_number", "event_time"], ["product_id"])
+    bought = F.bool_or(F.col("event_name") == PURCHASE).over(Window.partitionBy("visit_id"))
+    items = events.withColumn("bought", bought).where(
+        F.col("bought") & (F.col("event_name") == ADD_TO_CART) & F.col("product_id").isNotNull()
+    )
+    running = F.transform(strictly_containing("event_time"), lambda c: c["campaign_id"])
+    counts = (
+        with_day_campaigns(items, "event_time", cs.campaigns)
+        .groupBy("product_id", running.alias("running"))
+        .agg(F.count("*").alias("items"))
+    )
+    during = counts.select("product_id", "items", F.explode("running").alias("campaign_id"))
+    inside = during.groupBy("campaign_id", "product_id").agg(F.sum("items").alias("items_inside"))
+    all_inside = during.groupBy("campaign_id").agg(F.sum("items").alias("all_inside"))
+    of_product = counts.groupBy("product_id").agg(F.sum("items").alias("of_product"))
+    everything = counts.agg(F.coalesce(F.sum("items"), F.lit(0)).alias("everything"))  # one row
+
+    def count(name: str) -> Column:
+        return F.coalesce(name, F.lit(0))
+
+    outside = count("of_product") - count("items_inside")
+    all_outside = F.col("everything") - count("all_inside")
+    return (
+        promotions.select("campaign_id", "product_id")
+        .distinct()
+        .join(cs.pages.select("product_id"), "product_id", "left_semi")
+        .join(cs.campaigns.select("campaign_id", "campaign_name"), "campaign_id")
+        .join(inside, ["campaign_id", "product_id"], "left")
+        .join(all_inside, "campaign_id", "left")
+        .join(of_product, "product_id", "left")
+        .join(F.broadcast(everything))
+        .select(
+            "campaign_id",
+            "product_id",
+            "campaign_name",
+            count("items_inside").alias("items_inside"),
+            outside.alias("items_outside"),
+            F.try_divide(count("items_inside"), count("all_inside")).alias("share_inside"),
+            F.try_divide(outside, all_outside).alias("share_outside"),
+        )
+        .withColumn("lift", F.try_divide("share_inside", "share_outside"))
+    )
+
+
+def campaign_product_lift_job(spark: SparkSession, path: str) -> DataFrame:
+    """Lift of the promoted products of the tables under ``path``."""
+    promotions = spark.read.parquet(f"{path.rstrip('/')}/campaign_products.parquet")
+    return campaign_product_lift(load_clickstream(spark, path), promotions)
+
+
 items_purchased_by_exposure_job = on_tables(items_purchased_by_exposure)
 time_to_purchase_job = on_tables(time_to_purchase)
 campaign_user_exposure_job = on_tables(campaign_user_exposure)
@@ -419,3 +477,35 @@ SELECT campaign_name, CAST(count(*) AS BIGINT) AS purchasing_visits,
        avg(events_before) AS avg_events_before_purchase
 FROM m GROUP BY campaign_name
 """
+
+CAMPAIGN_PRODUCT_LIFT_SQL = f"""
+WITH te AS ({PAGE_EVENTS}),
+items AS (
+    SELECT product_id, event_time FROM te
+    WHERE event_name = 'Add to Cart' AND product_id IS NOT NULL
+      AND visit_id IN (SELECT visit_id FROM te WHERE event_name = 'Purchase')
+),
+promoted AS (
+    SELECT DISTINCT campaign_id, product_id, campaign_name, start_date, end_date
+    FROM campaign_products JOIN campaign_identifier USING (campaign_id)
+    WHERE product_id IN (SELECT product_id FROM page_hierarchy WHERE product_id IS NOT NULL)
+),
+counted AS (
+    SELECT p.campaign_id, p.product_id, p.campaign_name,
+        count(*) FILTER (WHERE inside AND i.product_id = p.product_id) AS items_inside,
+        count(*) FILTER (WHERE NOT inside AND i.product_id = p.product_id) AS items_outside,
+        count(*) FILTER (WHERE inside) AS all_inside,
+        count(*) FILTER (WHERE NOT inside) AS all_outside
+    FROM promoted p LEFT JOIN LATERAL (
+        SELECT product_id, event_time > p.start_date AND event_time < p.end_date AS inside FROM items
+    ) i ON true
+    GROUP BY 1, 2, 3
+),
+shares AS (
+    SELECT campaign_id, product_id, campaign_name, items_inside, items_outside,
+        items_inside / nullif(all_inside, 0) AS share_inside,
+        items_outside / nullif(all_outside, 0) AS share_outside
+    FROM counted
+)
+SELECT *, share_inside / nullif(share_outside, 0) AS lift FROM shares
+"""

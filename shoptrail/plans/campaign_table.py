@@ -16,7 +16,7 @@ output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators.campaigns import running_at, strictly_containing, with_day_campaigns
@@ -25,7 +25,7 @@ from shoptrail.operators.owners import cookie_owners, with_latest_owner
 from shoptrail.plans.runner import on_tables
 from shoptrail.plans.sqltext import DISTINCT_EVENTS
 from shoptrail.session import saved_location
-from shoptrail.sources.sinks import materialize
+from shoptrail.sources.sinks import save_tables
 from shoptrail.sources.tables import Clickstream, load_clickstream
 
 VISIT_COLUMNS = [
@@ -55,20 +55,6 @@ def _join_cart_list(entries: DataFrame) -> DataFrame:
     )
 
 
-def cart_lists(cs: Clickstream) -> DataFrame:
-    """``(visit_id, cart_products)``: each visit's cart adds on known pages, as page names in
-    sequence order joined by ``', '``, repeats kept. Visits without such adds have no row.
-    Only cart adds are read and shuffled (the filter reaches the scan)."""
-    adds = distinct_events(
-        cs.events.where(F.col("event_type") == CART_ADD_CODE), ["page_id"]
-    )
-    named = adds.join(cs.pages.select("page_id", "page_name"), "page_id", "inner")
-    lists = named.groupBy("visit_id").agg(
-        F.sort_array(F.collect_list(F.struct("sequence_number", "page_name"))).alias("cart")
-    )
-    return lists.select("visit_id", _join_cart_list(F.col("cart")).alias("cart_products"))
-
-
 def cart_sequence(cs: Clickstream) -> DataFrame:
     """Per (visit, cookie), the cart adds on known pages in sequence order: their sequence
     numbers and page names, each list joined by ``', '``."""
@@ -97,9 +83,16 @@ def _tagged_events(cs: Clickstream, events: DataFrame) -> DataFrame:
     )
 
 
-def _owned_visit_metrics(cs: Clickstream, tagged: DataFrame) -> DataFrame:
+def _cart_entry() -> Column:
+    """``(sequence_number, page_name)`` of a cart add on a known page, else NULL."""
+    is_add = (F.col("event_type") == CART_ADD_CODE) & F.col("page_name").isNotNull()
+    return F.when(is_add, F.struct("sequence_number", "page_name"))
+
+
+def _owned_visit_metrics(cs: Clickstream, tagged: DataFrame, carts: bool = False) -> DataFrame:
     """Rows at (visit, cookie, campaign tag, owner) grain carrying the visit-wide metrics of
-    the joined rows (event x owner x tag) of the whole visit."""
+    the joined rows (event x owner x tag) of the whole visit; with ``carts`` also its cart list,
+    for which ``tagged`` needs the column page_name."""
     t = F.col("event_type")
     in_campaign = F.col("campaign_name").isNotNull()
 
@@ -113,9 +106,13 @@ def _owned_visit_metrics(cs: Clickstream, tagged: DataFrame) -> DataFrame:
         F.bool_or(t == PURCHASE_CODE).alias("bought"),
         tagged_count(IMPRESSION_CODE).alias("imp"),
         tagged_count(CLICK_CODE).alias("clk"),
+        *([F.collect_set(_cart_entry()).alias("cart")] if carts else []),
     )
-    owned = grains.join(cookie_owners(cs.users), "cookie_id", "inner")
     visit = Window.partitionBy("visit_id")
+    if carts:  # of all cookies of the visit, registered or not; an add may have several tags
+        whole_cart = F.array_distinct(F.flatten(F.collect_list("cart").over(visit)))
+        grains = grains.withColumn("cart_products", _join_cart_list(F.sort_array(whole_cart))).drop("cart")
+    owned = grains.join(cookie_owners(cs.users), "cookie_id", "inner")
     return owned.select(
         "user_id",
         "visit_id",
@@ -127,6 +124,7 @@ def _owned_visit_metrics(cs: Clickstream, tagged: DataFrame) -> DataFrame:
         F.bool_or("bought").over(visit).cast("int").alias("purchase_flag"),
         F.sum("imp").over(visit).alias("impression"),
         F.sum("clk").over(visit).alias("click"),
+        *(["cart_products"] if carts else []),
     )
 
 
@@ -135,11 +133,10 @@ def campaign_to_cart(cs: Clickstream) -> DataFrame:
     (user, visit, campaign tag) with the visit's start, page views, cart adds, purchase flag,
     in-campaign impressions and clicks (NULL when no event of the visit is in a campaign) and
     the visit's ordered cart list."""
-    events = _visit_events(cs)
-    metrics = _owned_visit_metrics(cs, _tagged_events(cs, events))
-    rows = metrics.drop("cookie_id").dropDuplicates(["user_id", "visit_id", "campaign_name"])
-    with_carts = rows.join(cart_lists(cs), "visit_id", "left")
-    return with_carts.select(*VISIT_COLUMNS)
+    named = _visit_events(cs).join(cs.pages.select("page_id", "page_name"), "page_id", "left")
+    metrics = _owned_visit_metrics(cs, _tagged_events(cs, named), carts=True)
+    rows = metrics.dropDuplicates(["user_id", "visit_id", "campaign_name"])
+    return rows.select(*VISIT_COLUMNS)
 
 
 def annotate_visits(cs: Clickstream) -> DataFrame:
@@ -189,10 +186,6 @@ def visit_summary(cs: Clickstream) -> DataFrame:
     events = _visit_events(cs)
     named = events.join(cs.pages.select("page_id", "page_name"), "page_id", "left")
     t = F.col("event_type")
-    cart_entry = F.when(
-        (t == CART_ADD_CODE) & F.col("page_name").isNotNull(),
-        F.struct("sequence_number", "page_name"),
-    )
     per_visit = named.groupBy("visit_id").agg(
         F.min("cookie_id").alias("cookie_id"),
         F.min("event_time").alias("visit_start_time"),
@@ -201,7 +194,7 @@ def visit_summary(cs: Clickstream) -> DataFrame:
         F.bool_or(t == PURCHASE_CODE).cast("int").alias("purchase_flag"),
         F.count_if(t == IMPRESSION_CODE).alias("impression"),
         F.count_if(t == CLICK_CODE).alias("click"),
-        F.sort_array(F.collect_list(cart_entry)).alias("cart"),
+        F.sort_array(F.collect_list(_cart_entry())).alias("cart"),
     )
     owned = with_latest_owner(per_visit, cs.users)
     dated = with_day_campaigns(owned, "visit_start_time", cs.campaigns)
@@ -222,9 +215,9 @@ def visit_summary(cs: Clickstream) -> DataFrame:
 def campaign_to_cart_saved(spark, path: str) -> DataFrame:
     """Build the campaign table from the tables under ``path``, save it under the shared work
     folder and return the saved table."""
-    table = campaign_to_cart(load_clickstream(spark, path))
-    location = saved_location(spark, "campaign_to_cart", path)
-    return materialize(table, location, mode="overwrite")
+    name = "campaign_to_cart"
+    tables = {name: campaign_to_cart(load_clickstream(spark, path))}
+    return save_tables(tables, saved_location(spark, name, path))[name]
 
 
 campaign_to_cart_job = campaign_to_cart_saved

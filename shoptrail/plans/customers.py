@@ -16,7 +16,7 @@ from shoptrail.plans.runner import on_tables
 from shoptrail.plans.sqltext import pct_sql
 from shoptrail.session import saved_location
 from shoptrail.sources import load_clickstream
-from shoptrail.sources.sinks import materialize
+from shoptrail.sources.sinks import save_tables
 from shoptrail.sources.tables import EVENT_COLUMNS, Clickstream
 
 
@@ -144,12 +144,12 @@ def automated_visits(cs: Clickstream, min_events: int = 30, max_gap_seconds: flo
     )
 
 
-def remove_automated_traffic(cs: Clickstream, location: str) -> DataFrame:
-    """The automated visits. The distinct events of all others are saved at ``location``, where
-    other analyses can read them in place of the raw events."""
+def remove_automated_traffic(cs: Clickstream, root: str) -> DataFrame:
+    """The automated visits. The distinct events of all others are saved under ``root`` as the table
+    ``human_events``, which other analyses can read in place of the raw events."""
     automated = automated_visits(cs)
     human = distinct_events(cs.events).join(automated.select("visit_id"), "visit_id", "left_anti")
-    materialize(human.select(*EVENT_COLUMNS), location, mode="overwrite")
+    save_tables({"human_events": human.select(*EVENT_COLUMNS)}, root)
     return automated
 
 

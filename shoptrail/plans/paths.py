@@ -3,9 +3,8 @@
 Paths and transitions are per-visit sequences, computed on the visit-partitioned events with no
 further shuffle. Rebuilding sessions from inactivity is a per-cookie question, and one crawler
 cookie holds a large share of all events, so a window over whole cookies would put it in one
-task. Instead the events are windowed per (cookie, hour): a small per-(cookie, hour) summary
-carries the last event time and the last session start across hour boundaries, so every task
-handles at most one cookie-hour of events.
+task. Instead the events are summed up per slot as long as the inactivity limit, and only those
+slots are put in order.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.calendar import hour_start
 from shoptrail.operators.events import (
     ADD_TO_CART,
     PAGE_VIEW,
@@ -118,43 +116,44 @@ def page_transitions(cs: Clickstream) -> DataFrame:
 def sessionize_by_inactivity(cs: Clickstream, gap_minutes: int = 30) -> DataFrame:
     """Sessions per cookie rebuilt from event times: a new session starts at the cookie's first
     event and at every event more than ``gap_minutes`` after the cookie's previous one. One row
-    per session with its first and last event time, events, and distinct visits."""
+    per session with its first and last event time, events, and distinct visits.
+
+    Events of a cookie that fall into the same slot of ``gap_minutes`` always belong together, so
+    they are summed up per slot first. Only slots are put in order, and a cookie has a limited
+    number of them however many events it sends.
+    """
     gap_us = gap_minutes * 60 * 1_000_000
-    events = distinct_events(cs.events, ["cookie_id", "event_time"]).withColumn(
-        "bucket", hour_start("event_time")
-    )
-    # Per (cookie, hour): the last event time of the cookie before this hour.
-    hours = events.groupBy("cookie_id", "bucket").agg(F.max("event_time").alias("last_time"))
-    by_cookie = Window.partitionBy("cookie_id").orderBy("bucket")
-    hours = hours.withColumn("prev_hour_last", F.lag("last_time").over(by_cookie))
-    tagged = events.join(hours.drop("last_time"), ["cookie_id", "bucket"], "inner")
-    in_hour = Window.partitionBy("cookie_id", "bucket").orderBy("event_time")
-    previous = F.coalesce(F.lag("event_time").over(in_hour), F.col("prev_hour_last"))
-    starts = tagged.withColumn(
-        "is_start",
-        previous.isNull()
-        | (F.timestamp_diff("MICROSECOND", previous, F.col("event_time")) > gap_us),
-    )
-    upto = in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    starts = starts.withColumn(
-        "start_in_hour", F.max(F.when(F.col("is_start"), F.col("event_time"))).over(upto)
+    since = F.timestamp_diff("MICROSECOND", F.lit("2000-01-01").cast("timestamp_ntz"), F.col("event_time"))
+    per_visit = (
+        distinct_events(cs.events, ["cookie_id", "event_time"])
+        .groupBy("visit_id", "cookie_id", (since - F.pmod(since, F.lit(gap_us))).alias("slot"))
+        .agg(
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+            F.count("*").alias("events"),
+        )
     )
-    # Per (cookie, hour): the latest session start up to the end of the hour, carried forward
-    # to later hours that open without a start of their own.
-    last_starts = starts.groupBy("cookie_id", "bucket").agg(
-        F.max(F.when(F.col("is_start"), F.col("event_time"))).alias("hour_start_max")
+    slots = per_visit.groupBy("cookie_id", "slot").agg(
+        F.min("first_time").alias("slot_start"), F.max("last_time").alias("slot_end")
     )
-    before = by_cookie.rowsBetween(Window.unboundedPreceding, -1)
-    last_starts = last_starts.withColumn(
-        "carried_start", F.max("hour_start_max").over(before)
-    ).drop("hour_start_max")
-    sessions = starts.join(last_starts, ["cookie_id", "bucket"], "inner").withColumn(
-        "session_start", F.coalesce(F.col("start_in_hour"), F.col("carried_start"))
+    in_order = Window.partitionBy("cookie_id").orderBy("slot")
+    pause = F.timestamp_diff("MICROSECOND", F.lag("slot_end").over(in_order), F.col("slot_start"))
+    opens = F.when(F.coalesce(pause > gap_us, F.lit(True)), F.col("slot_start"))
+    sessions = slots.withColumn("opened", opens).select(
+        F.col("cookie_id").alias("of_cookie"),
+        F.col("slot").alias("in_slot"),
+        F.max("opened").over(in_order).alias("session_start"),
     )
-    return sessions.groupBy("cookie_id", "session_start").agg(
-        F.max("event_time").alias("session_end"),
-        F.count("*").alias("num_events"),
-        F.count_distinct("visit_id").alias("num_visits"),
+    # Null-safe, so that no filter on one side only keeps Spark from sharing the scan of the events.
+    same_slot = F.col("cookie_id").eqNullSafe(F.col("of_cookie")) & F.col("slot").eqNullSafe(F.col("in_slot"))
+    return (
+        per_visit.join(sessions, same_slot)
+        .groupBy("cookie_id", "session_start")
+        .agg(
+            F.max("last_time").alias("session_end"),
+            F.sum("events").alias("num_events"),
+            F.count_distinct("visit_id").alias("num_visits"),
+        )
     )
 
 

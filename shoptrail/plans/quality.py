@@ -186,37 +186,40 @@ def orphan_event_report(cs: Clickstream) -> DataFrame:
     events = distinct_events(cs.events, ["cookie_id", "page_id", "event_type"])
     pages = cs.pages.select("page_id", F.lit(True).alias("page_known"))
     types = cs.event_types.select("event_type", F.lit(True).alias("type_known"))
-    flagged = events.join(pages, "page_id", "left").join(types, "event_type", "left")
-    per_visit = flagged.groupBy("visit_id", "cookie_id").agg(
-        F.count("*").alias("n_events"),
-        F.count_if(F.col("page_id").isNull()).alias("n_null_page"),
-        F.count_if(F.col("page_id").isNotNull() & F.col("page_known").isNull()).alias(
-            "n_unknown_page"
-        ),
-        F.count_if(F.col("type_known").isNull()).alias("n_unknown_event_type"),
+    page = F.col("page_id")
+    reasons = {
+        "null_page": page.isNull(),
+        "unknown_page": page.isNotNull() & F.col("page_known").isNull(),
+        "unknown_event_type": F.col("type_known").isNull(),
+    }
+    per_visit = (
+        events.join(pages, "page_id", "left")
+        .join(types, "event_type", "left")
+        .groupBy("visit_id")
+        .agg(*[F.count_if(applies).alias(reason) for reason, applies in reasons.items()])
     )
-    known = cs.users.select("cookie_id", F.lit(True).alias("cookie_known")).dropDuplicates()
-    with_cookie = per_visit.join(known, "cookie_id", "left").withColumn(
-        "n_unknown_cookie",
-        F.when(F.col("cookie_known").isNull(), F.col("n_events")).otherwise(0),
+    # Visits of unknown cookies, found with the plain ownership rows so that the visits of one very
+    # active cookie can be split over several tasks.
+    strangers = (
+        events.groupBy("visit_id", "cookie_id")
+        .agg(F.count("*").alias("n"))
+        .join(cs.users.select("cookie_id"), "cookie_id", "left_anti")
+        .groupBy("visit_id")
+        .agg(F.sum("n").alias("unknown_cookie"))
     )
-    reasons = ["unknown_cookie", "null_page", "unknown_page", "unknown_event_type"]
-    totals = with_cookie.agg(
-        *[
-            agg
-            for r in reasons
-            for agg in (
-                F.sum(f"n_{r}").alias(f"{r}_events"),
-                F.count_distinct(F.when(F.col(f"n_{r}") > 0, F.col("visit_id"))).alias(
-                    f"{r}_visits"
-                ),
-            )
-        ]
+    return _reason_rows(strangers, ["unknown_cookie"]).union(_reason_rows(per_visit, [*reasons]))
+
+
+def _reason_rows(per_visit: DataFrame, reasons: list[str]) -> DataFrame:
+    """``reason, num_events, num_visits`` from the events per visit in the columns ``reasons``."""
+    totals = per_visit.agg(
+        *[F.coalesce(F.sum(r), F.lit(0)).alias(f"{r}_events") for r in reasons],
+        *[F.count_if(F.col(r) > 0).alias(f"{r}_visits") for r in reasons],
     )
     rows = [
         F.struct(
             F.lit(r).alias("reason"),
-            F.coalesce(F.col(f"{r}_events"), F.lit(0)).cast("long").alias("num_events"),
+            F.col(f"{r}_events").alias("num_events"),
             F.col(f"{r}_visits").alias("num_visits"),
         )
         for r in reasons

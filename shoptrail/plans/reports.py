@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.ratios import pct, rounded_mean_units, units_to_double
 from shoptrail.plans import behaviour, funnel, insights
-from shoptrail.plans.campaign_table import campaign_to_cart
+from shoptrail.plans.campaign_table import (
+    CAMPAIGN_TO_CART_SQL,
+    VISIT_SUMMARY_SQL,
+    campaign_to_cart,
+    visit_summary,
+)
 from shoptrail.plans.funnel import product_category_stats, product_stats
 from shoptrail.plans.insights import cart_item_count, exposed, unexposed
 from shoptrail.session import fresh_location, saved_location
-from shoptrail.sources.sinks import materialize
+from shoptrail.sources.sinks import materialize, save_tables, saved_tables
 from shoptrail.sources.tables import Clickstream, load_clickstream
 
 
@@ -94,13 +99,13 @@ def funnel_report(cs: Clickstream, stats: DataFrame, category_stats: DataFrame)
 
 
 def product_funnel_build(cs: Clickstream, root: str) -> DataFrame:
-    """Save the product and category funnel tables under ``root`` (replacing earlier ones) and
+    """Save the product and category funnel tables under ``root`` (in place of earlier ones) and
     report the leading products and average conversion rates from the saved tables."""
-    stats = materialize(product_stats(cs), f"{root}/product_stats", mode="overwrite")
-    category_stats = materialize(
-        product_category_stats(cs), f"{root}/product_category_stats", mode="overwrite"
+    saved = save_tables(
+        {"product_stats": product_stats(cs), "product_category_stats": product_category_stats(cs)},
+        root,
     )
-    return funnel_report(cs, stats, category_stats)
+    return funnel_report(cs, saved["product_stats"], saved["product_category_stats"])
 
 
 def campaign_insights(table: DataFrame) -> DataFrame:
@@ -167,10 +172,29 @@ def campaign_insights(table: DataFrame) -> DataFrame:
     )
 
 
-def campaign_insights_report(cs: Clickstream, location: str) -> DataFrame:
-    """Save the campaign table at ``location`` and report the twelve insights from it."""
-    saved = materialize(campaign_to_cart(cs), location, mode="overwrite")
-    return campaign_insights(saved)
+def campaign_insights_report(cs: Clickstream, root: str) -> DataFrame:
+    """Save the campaign table under ``root`` and report the twelve insights from it."""
+    saved = save_tables({"campaign_to_cart": campaign_to_cart(cs)}, root)
+    return campaign_insights(saved["campaign_to_cart"])
+
+
+ANALYSIS_TABLES = {
+    "product_stats": product_stats,
+    "product_category_stats": product_category_stats,
+    "campaign_to_cart": campaign_to_cart,
+    "visit_summary": visit_summary,
+}
+
+
+def refresh_analysis_tables(cs: Clickstream, root: str) -> DataFrame:
+    """Rebuild the tables that the funnel, insight and campaign analyses start from and save them
+    together under ``root``; returns each table's name and number of rows.
+
+    The analyses take a saved table in place of the events, for example
+    ``top_product(cs, saved_table(spark, root, "product_stats"))``.
+    """
+    save_tables({name: analysis(cs) for name, analysis in ANALYSIS_TABLES.items()}, root)
+    return saved_tables(cs.spark, root).select("table_name", "num_rows")
 
 
 def digital_analysis_summary_saved(spark: SparkSession, path: str) -> DataFrame:
@@ -205,15 +229,23 @@ def materialize_product_stats(spark: SparkSession, path: str) -> DataFrame:
 def product_stats_saved(spark: SparkSession, path: str) -> DataFrame:
     """Build ``product_stats`` of the tables under ``path``, save it for later queries at
     ``saved_location(spark, "product_stats", path)``, and return the saved table."""
-    stats = product_stats(load_clickstream(spark, path))
-    return materialize(stats, saved_location(spark, "product_stats", path), mode="overwrite")
+    tables = {"product_stats": product_stats(load_clickstream(spark, path))}
+    return save_tables(tables, saved_location(spark, "product_stats", path))["product_stats"]
 
 
 def product_category_stats_saved(spark: SparkSession, path: str) -> DataFrame:
     """Build ``product_category_stats``, save it as a table, and return the saved table."""
-    stats = product_category_stats(load_clickstream(spark, path))
-    location = saved_location(spark, "product_category_stats", path)
-    return materialize(stats, location, mode="overwrite")
+    name = "product_category_stats"
+    tables = {name: product_category_stats(load_clickstream(spark, path))}
+    return save_tables(tables, saved_location(spark, name, path))[name]
+
+
+def refresh_analysis_tables_job(spark: SparkSession, path: str) -> DataFrame:
+    """Rebuild and save the analysis tables of the tables under ``path``. Later jobs find them at
+    ``saved_location(spark, "analysis", path)``."""
+    return refresh_analysis_tables(
+        load_clickstream(spark, path), saved_location(spark, "analysis", path)
+    )
 
 
 digital_analysis_summary_job = digital_analysis_summary_saved
@@ -300,3 +332,11 @@ CAMPAIGN_INSIGHTS_REPORT_SQL = "SELECT " + ",\n    ".join(
 
 MATERIALIZE_SQL = funnel.PRODUCT_STATS_SQL
 PRODUCT_STATS_SAVED_SQL = funnel.PRODUCT_STATS_SQL
+
+REFRESH_ANALYSIS_TABLES_SQL = f"""
+SELECT 'product_stats' AS table_name, count(*) AS num_rows FROM ({funnel.PRODUCT_STATS_SQL}) a
+UNION ALL
+SELECT 'product_category_stats', count(*) FROM ({funnel.PRODUCT_CATEGORY_STATS_SQL}) b
+UNION ALL SELECT 'campaign_to_cart', count(*) FROM ({CAMPAIGN_TO_CART_SQL}) c
+UNION ALL SELECT 'visit_summary', count(*) FROM ({VISIT_SUMMARY_SQL}) d
+"""

@@ -79,6 +79,7 @@ def fresh_location(spark: SparkSession, name: str) -> str:
 
 
 def saved_location(spark: SparkSession, name: str, source: str) -> str:
-    """Where the table ``name`` derived from the tables under ``source`` is kept: always the same
-    place in the shared folder, so a rerun replaces it and later queries find it."""
+    """Where tables derived from those under ``source`` are kept for the purpose ``name``: always the
+    same place in the shared folder, so that later queries find them
+    (:func:`shoptrail.sources.sinks.saved_table`)."""
     return f"{shared_work_dir(spark)}/shoptrail/saved/{name}-{zlib.crc32(source.encode()):08x}"

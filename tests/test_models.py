@@ -111,13 +111,13 @@ def test_segments_cover_every_user_once_with_exact_features(sf001):
 
 
 def test_propensity_scores_only_later_visits_and_beats_chance(sf001):
-    scored = models.purchase_propensity(sf001, train_share=0.7).persist()
+    scored = models.purchase_propensity(sf001, periods=4).persist()
     features = models.early_visit_features(sf001)
     starts = features.select(F.col("visit_start_time").cast("timestamp").cast("double").alias("s"))
-    cutoff = starts.approxQuantile("s", [0.7], 0.001)[0]
+    cutoff = starts.approxQuantile("s", [0.25], 0.001)[0]
     earliest = scored.agg(F.min(F.col("visit_start_time").cast("timestamp").cast("double")))
     assert earliest.first()[0] > cutoff
-    assert scored.count() > 0.2 * features.count()
+    assert scored.count() > 0.7 * features.count()
     auc = BinaryClassificationEvaluator(
         rawPredictionCol="purchase_probability", labelCol="label"
     ).evaluate(scored.withColumn("label", F.col("purchased").cast("double")))
