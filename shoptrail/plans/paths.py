@@ -124,30 +124,24 @@ def sessionize_by_inactivity(cs: Clickstream, gap_minutes: int = 30) -> DataFram
     """
     gap_us = gap_minutes * 60 * 1_000_000
     since = F.timestamp_diff("MICROSECOND", F.lit("2000-01-01").cast("timestamp_ntz"), F.col("event_time"))
-    per_visit = (
-        distinct_events(cs.events, ["cookie_id", "event_time"])
-        .groupBy("visit_id", "cookie_id", (since - F.pmod(since, F.lit(gap_us))).alias("slot"))
-        .agg(
-            F.min("event_time").alias("first_time"),
-            F.max("event_time").alias("last_time"),
-            F.count("*").alias("events"),
-        )
-    )
-    slots = per_visit.groupBy("cookie_id", "slot").agg(
-        F.min("first_time").alias("slot_start"), F.max("last_time").alias("slot_end")
+    slot = (since - F.pmod(since, F.lit(gap_us))).alias("slot")
+    # Repeated deliveries change neither end of a slot, so no event is shuffled for these.
+    slots = cs.events.groupBy("cookie_id", slot).agg(
+        F.min("event_time").alias("slot_start"), F.max("event_time").alias("slot_end")
     )
     in_order = Window.partitionBy("cookie_id").orderBy("slot")
     pause = F.timestamp_diff("MICROSECOND", F.lag("slot_end").over(in_order), F.col("slot_start"))
     opens = F.when(F.coalesce(pause > gap_us, F.lit(True)), F.col("slot_start"))
     sessions = slots.withColumn("opened", opens).select(
-        F.col("cookie_id").alias("of_cookie"),
-        F.col("slot").alias("in_slot"),
-        F.max("opened").over(in_order).alias("session_start"),
+        "cookie_id", "slot", F.max("opened").over(in_order).alias("session_start")
+    )
+    per_visit = (
+        distinct_events(cs.events, ["cookie_id", "event_time"])
+        .groupBy("visit_id", "cookie_id", slot)
+        .agg(F.max("event_time").alias("last_time"), F.count("*").alias("events"))
     )
-    # Null-safe, so that no filter on one side only keeps Spark from sharing the scan of the events.
-    same_slot = F.col("cookie_id").eqNullSafe(F.col("of_cookie")) & F.col("slot").eqNullSafe(F.col("in_slot"))
     return (
-        per_visit.join(sessions, same_slot)
+        per_visit.join(sessions, ["cookie_id", "slot"])
         .groupBy("cookie_id", "session_start")
         .agg(
             F.max("last_time").alias("session_end"),

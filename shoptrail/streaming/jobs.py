@@ -108,7 +108,6 @@ def keep_visit_tables(
     summary: bool = True,
     products: bool = True,
     max_files_per_trigger: int = MAX_FILES,
-    visit_span_days: int | None = None,
 ) -> None:
     """Merge every event file landed in ``landing`` and not merged before into the visit tables
     under ``root`` (see :func:`~shoptrail.streaming.visits.merge_visit_batch`)."""
@@ -116,9 +115,7 @@ def keep_visit_tables(
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            merge_visit_batch(
-                cs, batch, root, batch_id, summary, products, visit_span_days=visit_span_days
-            )
+            merge_visit_batch(cs, batch, root, batch_id, summary, products)
         finally:
             batch.unpersist()
 

@@ -14,17 +14,15 @@ batch is merged in four steps, all distributed:
    into purchased; only the touched products get a new version.
 
 Each step reads only versions older than the batch, so replaying a batch rewrites the same
-rows (see :mod:`shoptrail.streaming.versions`). The event store is partitioned by event date.
-By default the stored rows of touched visits are found by a semi-join over the whole store;
-given a bound on how many days a visit can span, only the event-date partitions near the
-batch's own dates are read, so the per-batch cost follows the batch, not the history.
+rows (see :mod:`shoptrail.streaming.versions`). The event store is partitioned by event date, and
+a small table keeps the dates on which each visit has events. Stored rows are looked up on those
+dates only, so the events read per batch follow the batch, not the history, however long a visit
+lasts.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.calendar import event_date
@@ -35,9 +33,11 @@ from shoptrail.sources.tables import EVENT_COLUMNS, Clickstream
 from shoptrail.streaming import versions
 
 EVENTS_FOLDER = "events"
+DAYS_FOLDER = "visit_days"
 SUMMARY_FOLDER = "visit_summary"
 PRODUCTS_FOLDER = "product_totals"
 
+VISIT_DAY = ["visit_id", "event_date"]
 PRESENCE_COLUMNS = ["abandoned_visits", "purchasing_visits"]
 PRODUCT_TOTALS = [*COUNT_COLUMNS, *PRESENCE_COLUMNS]
 
@@ -46,41 +46,36 @@ def _folder(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def _date_window(fresh: DataFrame, span_days: int | None) -> Column | None:
-    """Event dates that can hold rows of the batch's visits when no visit spans more than
-    ``span_days`` days: the batch's own dates widened by that span. None means all dates."""
-    if span_days is None:
-        return None
-    low, high = fresh.agg(F.min("event_date"), F.max("event_date")).first()
-    if low is None:
+def stored_rows(
+    spark: SparkSession, root: str, visits: DataFrame, before: int
+) -> DataFrame | None:
+    """The stored events of ``visits`` (visit_id) from batches older than ``before``; None while
+    nothing is stored. Reads only the event dates on which these visits have any."""
+    days = versions.all_versions(spark, _folder(root, DAYS_FOLDER), VISIT_DAY, before)
+    if days is None:
         return None
-    span = timedelta(days=span_days)
-    return F.col("event_date").between(F.lit(low - span), F.lit(high + span))
+    of_visits = days.join(visits, "visit_id", "left_semi").select("event_date").distinct()
+    dates = [r["event_date"] for r in of_visits.collect()]  # at most one per calendar day
+    on_dates = F.col("event_date").isin(dates) | F.col("event_date").isNull()
+    store = _folder(root, EVENTS_FOLDER)
+    stored = versions.all_versions(spark, store, EVENT_COLUMNS, before, where=on_dates)
+    return stored.drop(versions.BATCH).join(visits, "visit_id", "left_semi")
 
 
 def _merge_events(
-    spark: SparkSession,
-    batch: DataFrame,
-    root: str,
-    batch_id: int,
-    visit_span_days: int | None = None,
+    spark: SparkSession, batch: DataFrame, root: str, batch_id: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Store the batch's never-seen rows; return (stored rows of the touched visits before the
-    batch, all rows of the touched visits after it). The store is partitioned by event date, so
-    with ``visit_span_days`` the lookup reads only the dates near the batch's own."""
+    """Store the batch's never-seen rows and the days of its visits; return (stored rows of the
+    touched visits before the batch, all rows of the touched visits after it)."""
     fresh = batch.select(*EVENT_COLUMNS).dropDuplicates()
     fresh = fresh.withColumn("event_date", event_date("event_time"))
-    store = _folder(root, EVENTS_FOLDER)
-    window = _date_window(fresh, visit_span_days)
-    stored = versions.all_versions(spark, store, EVENT_COLUMNS, before=batch_id, where=window)
-    if stored is None:
+    prior = stored_rows(spark, root, fresh.select("visit_id").distinct(), batch_id)
+    if prior is None:
         prior = fresh.select(*EVENT_COLUMNS).limit(0)
-    else:
-        touched = fresh.select("visit_id").distinct()
-        prior = stored.drop(versions.BATCH).join(touched, "visit_id", "left_semi")
     prior = prior.checkpoint()
     new = fresh.join(prior.select(*EVENT_KEY), EVENT_KEY, "left_anti")
-    versions.write_version(new, store, batch_id, partition_by=["event_date"])
+    versions.write_version(new, _folder(root, EVENTS_FOLDER), batch_id, partition_by=["event_date"])
+    versions.write_version(new.select(*VISIT_DAY).distinct(), _folder(root, DAYS_FOLDER), batch_id)
     return prior, prior.unionByName(new.drop("event_date"))
 
 
@@ -127,17 +122,14 @@ def merge_visit_batch(
     batch_id: int,
     summary: bool = True,
     products: bool = True,
-    visit_span_days: int | None = None,
 ) -> None:
     """Merge one batch of raw events into the visit tables kept under ``root``.
 
     ``cs`` supplies the fixed dimensions and the users table; ``batch`` holds raw event rows in
     any order, with repeats. Batches must be merged in increasing ``batch_id``; merging a batch
-    again (after a failure or by mistake) is idempotent. When every visit is known to span at
-    most ``visit_span_days`` calendar days, stored rows are looked up only in the event dates
-    that can hold them instead of the whole store.
+    again (after a failure or by mistake) is idempotent.
     """
-    prior, after = _merge_events(cs.spark, batch, root, batch_id, visit_span_days)
+    prior, after = _merge_events(cs.spark, batch, root, batch_id)
     if summary:
         rows = visit_summary(cs.with_events(after))
         versions.write_version(rows, _folder(root, SUMMARY_FOLDER), batch_id)

@@ -9,6 +9,7 @@ whole-table runs are compared with their SQL statements on the shared tables.
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime, timedelta
 
 import pyarrow as pa
@@ -22,7 +23,12 @@ from shoptrail.sources import ingest
 from shoptrail.sources.tables import EVENT_COLUMNS
 from shoptrail.streaming import jobs, versions
 from shoptrail.streaming.source import event_stream
-from shoptrail.streaming.visits import merge_visit_batch, product_stats_table, visit_summary_table
+from shoptrail.streaming.visits import (
+    merge_visit_batch,
+    product_stats_table,
+    stored_rows,
+    visit_summary_table,
+)
 from tests.conftest import as_multiset, duck_rows
 from tests.edge_fixture import edge_clickstream, event_rows
 
@@ -172,16 +178,15 @@ def test_rerun_without_new_files_changes_nothing(spark, runs):
     )
 
 
-@pytest.mark.parametrize("span", [None, 1])
-def test_replaying_a_batch_is_idempotent(spark, tmp_path, span):
+def test_replaying_a_batch_is_idempotent(spark, tmp_path):
     cs = edge_clickstream(spark)
     root = str(tmp_path / "replay")
     batches = _batches()
     for i, rows in enumerate(batches):
         frame = edge_clickstream(spark, rows).events
-        merge_visit_batch(cs, frame, root, i, visit_span_days=span)
+        merge_visit_batch(cs, frame, root, i)
         if i == 1:
-            merge_visit_batch(cs, frame, root, i, visit_span_days=span)
+            merge_visit_batch(cs, frame, root, i)
     received = [r for rows in batches for r in rows]
     expected = visit_summary(edge_clickstream(spark, received))
     assert _same(visit_summary_table(spark, root), expected)
@@ -225,17 +230,24 @@ def test_visit_streams_match_batch_tables(spark, data_root):
     assert _same(jobs.product_stats_stream_job(spark, path), product_stats(cs))
 
 
-def test_date_bounded_lookup_prunes_partitions(spark, tmp_path):
-    location = str(tmp_path / "store")
-    rows = edge_clickstream(spark).events.withColumn("event_date", F.to_date("event_time"))
-    versions.write_version(rows, location, 0, partition_by=["event_date"])
-    window = F.col("event_date").between(F.lit(date(2020, 1, 10)), F.lit(date(2020, 1, 12)))
-    stored = versions.all_versions(spark, location, EVENT_COLUMNS, before=1, where=window)
+def test_merge_reads_only_the_days_of_its_visits(spark, tmp_path):
+    root = str(tmp_path)
+    rows = edge_clickstream(spark).events
+    # A visit that goes on 40 days after it began, made up for the test.
+    later = rows.where("visit_id = 'v1'").limit(1).selectExpr(
+        *(c for c in EVENT_COLUMNS if c not in ("sequence_number", "event_time")),
+        "99 AS sequence_number", "event_time + INTERVAL 40 DAYS AS event_time",
+    )
+    events = rows.unionByName(later)
+    merge_visit_batch(edge_clickstream(spark), events, root, 0)
+    own = events.where("visit_id = 'v1'")
+    stored = stored_rows(spark, root, own.select("visit_id").distinct(), before=1)
+    assert _same(stored, own.distinct())
+    days = {str(d) for (d,) in own.select(F.to_date("event_time")).distinct().collect()}
     plan = stored._jdf.queryExecution().executedPlan().toString()
-    pruned = [line for line in plan.splitlines() if "PartitionFilters" in line]
-    assert pruned and "event_date" in pruned[0].split("PartitionFilters")[1].split("]")[0]
-    dates = {r["event_time"].date() for r in stored.collect()}
-    assert dates and all(date(2020, 1, 10) <= d <= date(2020, 1, 12) for d in dates)
+    scan = next(line for line in plan.splitlines() if "PartitionFilters: [" in line and "event_date" in line)
+    read = set(re.findall(r"\d{4}-\d\d-\d\d", scan.split("PartitionFilters: [")[1].split("]")[0]))
+    assert read == days and len(days) == 2
 
 
 def test_late_rows_are_kept_and_late_copies_are_not(spark, tmp_path):
