@@ -16,22 +16,25 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
+def learnable_labels(labels: DataFrame, label: str) -> DataFrame:
+    """doc_id and label (0 or 1) of the documents that a model may learn from. A document with
+    contradicting labels counts as 1."""
+    return (
+        labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1) & ~held_out())
+        .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+        .agg(F.max(label).cast("int").alias("label"))
+    )
+
+
 def labelled_texts(
     docs: DataFrame, labels: DataFrame, label: str, max_labelled: int = MAX_LABELLED
 ) -> DataFrame:
     """Texts with their ``label`` (0 or 1), kept in the shared folder.
 
     Takes the labels of up to ``max_labelled`` documents that are not held out, in a random but
-    repeatable choice; a document with contradicting labels counts as 1. Only these labels are
-    broadcast, so no text is shuffled.
+    repeatable choice. Only these labels are broadcast, so no text is shuffled.
     """
-    chosen = (
-        labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1) & ~held_out())
-        .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
-        .agg(F.max(label).cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_labelled)
-    )
+    chosen = learnable_labels(labels, label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),

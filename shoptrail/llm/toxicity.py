@@ -1,9 +1,10 @@
 """Score documents for toxicity by the passages that stand out in them.
 
-Words score by how much likelier they are in toxic documents, with a Dirichlet prior that keeps
-rare words from mattering; all others cost a little. One pass over a text then finds every stretch
-with a maximal total score. How high such a total gets by chance in a clean text of the same length
-follows an extreme-value law, and only what exceeds it counts as evidence.
+Words score by how much likelier they are in toxic documents, as log odds under a Dirichlet prior,
+if that can't be chance; all others cost a little. One pass over a text then finds every stretch with
+a maximal total score. How high such a total gets by chance in a clean text of the same length follows
+an extreme-value law, and only what exceeds it counts as evidence. Terms are counted over all labelled
+documents; only the few numbers of the final calibration come from a bounded sample of them.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,17 +21,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm.labelled import MAX_LABELLED, held_out, labelled_texts
+from shoptrail.llm.labelled import MAX_LABELLED, held_out, labelled_texts, learnable_labels
 from shoptrail.llm.tables import corpus_table
+from shoptrail.session import checkpointed
 
 THRESHOLD = 0.5
-# Weight of the prior, in documents; how many standard errors a term's log odds must lie above 0;
-# and how many terms are kept at most, the surest first.
-PRIOR_DOCUMENTS = 100.0
+# How many standard deviations a term's counts must lie above an equal share. Hardly one of ten
+# thousand terms gets that far by chance.
 MIN_Z = 4.0
-MAX_TERMS = 50_000
+# Distinct terms that a task counts before it passes the counts on.
+COUNTED_AT_ONCE = 1_000_000
 # Beginnings of words are terms too, so that inflected and compound forms are recognised.
 STEMS = range(4, 9)
+# Odd factors that turn one hash into several independent ones.
+MULTIPLIERS = [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93]
 # A passage counts if fewer than this many of its score are expected in a clean text.
 MAX_EXPECTED = 0.05
 
@@ -48,10 +52,10 @@ class Toxicity:
     slope: float = 1.0
     intercept: float = -3.0
 
-    def evidence(self, passages: list[tuple[int, int, float]], n_words: int) -> float:
-        """What the passages score above chance, in units of the extreme-value law."""
+    def evidence(self, scores: Iterable[float], n_words: int) -> float:
+        """What passages score above chance, in units of the extreme-value law."""
         chance = math.log(max(self.rate * n_words, 1e-9))
-        return sum(max(0.0, self.decay * score - max(chance, 0.0)) for _, _, score in passages)
+        return sum(max(0.0, self.decay * score - max(chance, 0.0)) for score in scores)
 
     def probability(self, evidence: float) -> float:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.slope * evidence + self.intercept))))
@@ -111,41 +115,92 @@ def maximal_passages(
     return [(first, last, after - before) for first, last, before, after in found]
 
 
-def toxic_terms(texts: DataFrame) -> dict[str, float]:
-    """Terms that are surely likelier in the documents labelled 1, with their log odds."""
+def without_copies(texts: DataFrame) -> DataFrame:
+    """``texts`` (doc_id, text) with about one text of each group of near-copies.
+
+    Near-copies share most of their five-word shingles, and therefore, by chance, the smallest of the
+    shingles' hashes. Of the texts that agree in one of several such minima the first one stays.
+    """
+    minima = [f"minimum_{i}" for i in range(len(MULTIPLIERS))]
+
+    def signed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import xxhash
+
+        for frame in frames:
+            rows = []
+            for text in frame["text"]:
+                words = _WORD.findall(text.lower())
+                last = max(1, len(words) - 4)
+                hashes = [xxhash.xxh64_intdigest(" ".join(words[i : i + 5])) for i in range(last)]
+                mixed = np.array(hashes, dtype=np.uint64)[:, None] * np.array(MULTIPLIERS, dtype=np.uint64)
+                rows.append(mixed.min(axis=0).view(np.int64))
+            yield pd.DataFrame(np.array(rows).reshape(-1, len(minima)), columns=minima).assign(
+                doc_id=frame["doc_id"].to_numpy()
+            )
+
+    schema = ", ".join(f"{name} long" for name in ["doc_id", *minima])
+    signatures = checkpointed(texts.mapInPandas(signed, schema))
+    kept = signatures.select("doc_id").distinct()
+    for minimum in minima:
+        first = signatures.groupBy(minimum).agg(F.min("doc_id").alias("doc_id"))
+        kept = kept.join(first, "doc_id", "left_semi")
+    return texts.join(kept, "doc_id", "left_semi")
+
+
+def term_counts(texts: DataFrame, name: str) -> DataFrame:
+    """Terms, each with the number of ``texts`` that hold it as column ``name``."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[str] = Counter()
+
+        def counts() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict(
+                {"term": pa.array([*seen], pa.string()), name: pa.array([*seen.values()], pa.int64())}
+            )
+
         for batch in batches:
-            seen = (Counter(), Counter())
-            for text, label in zip(*(batch[c].to_pylist() for c in ("text", "label")), strict=True):
+            for text in batch["text"].to_pylist():
                 words = {*_WORD.findall(text.lower())}
-                seen[label].update({term for word in words for term in terms_of(word)})
-            terms = [*{*seen[0], *seen[1]}]
-            yield pa.RecordBatch.from_pydict(
-                {"term": pa.array(terms, pa.string()),
-                 "clean": pa.array([seen[0][t] for t in terms], pa.int64()),
-                 "toxic": pa.array([seen[1][t] for t in terms], pa.int64())}
-            )
+                seen.update({term for word in words for term in terms_of(word)})
+                if len(seen) > COUNTED_AT_ONCE:
+                    yield counts()
+                    seen.clear()
+        yield counts()
+
+    parts = texts.select("text").mapInArrow(counted, f"term string, {name} long")
+    return parts.groupBy("term").agg(F.sum(name).alias(name))
+
+
+def toxic_terms(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
+    """Terms that are surely likelier in the texts labelled 1, with their log odds.
+
+    The Dirichlet prior follows the share of all texts that hold a term, and weighs as much as the
+    texts labelled 1. So log odds depend on shares alone, not on how many texts there are, and how
+    sure a term is comes from a likelihood-ratio test. A toxic text that was copied many times counts
+    once, or all of its words would seem toxic.
+    """
+    toxic_texts = checkpointed(without_copies(checkpointed(docs.join(labels.where("label = 1"), "doc_id"))))
+    clean_texts = docs.join(labels.where("label = 0"), "doc_id")
+    toxic, clean = float(toxic_texts.count()), float(labels.where("label = 0").count())
+    if not clean or not toxic:
+        return {}
+    held = F.col("clean") + F.col("toxic")
+    prior = held * (toxic / (clean + toxic))
 
-    sizes = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
-    clean, toxic = float(sizes.get(0, 0)), float(sizes.get(1, 0))
-    prior = (F.col("clean") + F.col("toxic")) / max(clean + toxic, 1.0) * PRIOR_DOCUMENTS
+    def log_share(count: str, of: float) -> Column:
+        return F.log((F.col(count) + prior) / (of + toxic))
 
-    def log_odds(count: str, of: float) -> Column:
-        return F.log((F.col(count) + prior) / (of + PRIOR_DOCUMENTS - F.col(count) - prior + 0.5))
+    def surprise(count: str, of: float) -> Column:
+        ratio = F.col(count) / (held * (of / (clean + toxic)))
+        return F.when(F.col(count) > 0, F.col(count) * F.log(ratio)).otherwise(0.0)
 
     rows = (
-        texts.mapInArrow(counted, "term string, clean long, toxic long")
-        .groupBy("term")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .select(
-            "term",
-            (log_odds("toxic", toxic) - log_odds("clean", clean)).alias("odds"),
-            F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior)).alias("error"),
-        )
-        .where(F.col("odds") > MIN_Z * F.col("error"))
-        .orderBy(F.desc(F.col("odds") / F.col("error")), "term")
-        .limit(MAX_TERMS)
+        term_counts(toxic_texts, "toxic")
+        .join(term_counts(clean_texts, "clean"), "term", "left")
+        .fillna(0, "clean")
+        .withColumn("odds", log_share("toxic", toxic) - log_share("clean", clean))
+        .where((F.col("odds") > 0) & (2 * (surprise("toxic", toxic) + surprise("clean", clean)) > MIN_Z**2))
+        .select("term", "odds")
         .collect()
     )
     return {r["term"]: r["odds"] for r in rows}
@@ -154,10 +209,18 @@ def toxic_terms(texts: DataFrame) -> dict[str, float]:
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, label: str = "toxic", max_labelled: int = MAX_LABELLED
 ) -> Toxicity:
-    """Fit on the texts of up to ``max_labelled`` labelled documents (doc_id, ``label``) that are
-    not held out. Without labels of both kinds every text gets the same low score."""
-    texts = labelled_texts(docs, labels, label, max_labelled)
-    terms = toxic_terms(texts)
+    """Fit on the labelled documents (doc_id, ``label``) that are not held out.
+
+    Terms are learned from all of them. What passages score by chance, and the final logistic line,
+    come from up to ``max_labelled``. Without labels of both kinds every text gets the same low score.
+    """
+    known = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+    )
+    terms = toxic_terms(known, checkpointed(learnable_labels(labels, label)))
+    if not terms:
+        return Toxicity(terms)
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scores = WordScores(terms)
@@ -170,33 +233,68 @@ def fit_toxicity(
                  "hits": pa.array(values, pa.list_(pa.float64()))}
             )
 
-    schema = "label int, n_words long, places array<int>, hits array<double>"
-    seen = texts.mapInArrow(hits, schema).limit(max_labelled).collect()
-    if not terms or len({r["label"] for r in seen}) < 2:
+    seen = checkpointed(
+        labelled_texts(docs, labels, label, max_labelled).mapInArrow(
+            hits, "label int, n_words long, places array<int>, hits array<double>"
+        )
+    )
+    totals = {
+        r["label"]: (r["words"], r["hits"])
+        for r in seen.groupBy("label")
+        .agg(F.sum("n_words").alias("words"), F.sum(F.size("hits")).alias("hits"))
+        .collect()
+    }
+    if len(totals) < 2:
         return Toxicity(terms)
-    words, hit_count = Counter(), Counter()
-    chance_hits: Counter[float] = Counter()
-    for r in seen:
-        words[r["label"]] += r["n_words"]
-        hit_count[r["label"]] += len(r["hits"])
-        if not r["label"]:
-            chance_hits.update(r["hits"])
-    share = [(hit_count[k] + 1) / (words[k] + 2) for k in (0, 1)]
+    share = [(totals[k][1] + 1) / (totals[k][0] + 2) for k in (0, 1)]
     neutral = min(-1e-3, math.log1p(-share[1]) - math.log1p(-share[0]))
-    passages = [maximal_passages(r["places"], r["hits"], neutral) for r in seen]
-    decay = _decay(chance_hits, words[0], neutral, max(terms.values()))
-    clean = [
-        r["n_words"] * math.exp(-decay * max((s for *_, s in p), default=0.0))
-        for r, p in zip(seen, passages, strict=True)
-        if not r["label"]
-    ]
-    model = Toxicity(terms, neutral, decay, len(clean) / max(sum(clean), 1.0))
-    evidence = [model.evidence(p, r["n_words"]) for r, p in zip(seen, passages, strict=True)]
-    slope, intercept = logistic_line(np.array(evidence), np.array([r["label"] for r in seen]))
+    chance_hits = (
+        seen.where("label = 0")
+        .select(F.explode("hits").alias("hit"))
+        .groupBy(F.round("hit", 2).alias("hit"))
+        .count()
+        .collect()
+    )
+    decay = _decay(
+        {r["hit"]: r["count"] for r in chance_hits}, totals[0][0], neutral, max(terms.values())
+    )
+    passages = checkpointed(_passage_scores(seen, neutral))
+    chance = F.col("n_words") * F.exp(-decay * F.coalesce(F.array_max("scores"), F.lit(0.0)))
+    n_clean, expected = passages.where("label = 0").agg(F.count("*"), F.sum(chance)).first()
+    model = Toxicity(terms, neutral, decay, n_clean / max(expected, 1.0))
+    fitted = _evidence_of(passages, Toxicity({}, neutral, decay, model.rate)).limit(max_labelled).toPandas()
+    slope, intercept = logistic_line(fitted["evidence"].to_numpy(), fitted["label"].to_numpy())
     return Toxicity(terms, neutral, decay, model.rate, slope, intercept)
 
 
-def _decay(hits: Counter[float], n_words: int, neutral: float, top: float) -> float:
+def _passage_scores(seen: DataFrame, neutral: float) -> DataFrame:
+    """label, n_words and the scores of all maximal passages of each text."""
+
+    def found(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            frame["scores"] = [
+                [score for *_, score in maximal_passages(places.tolist(), hits.tolist(), neutral)]
+                for places, hits in zip(frame.pop("places"), frame.pop("hits"), strict=True)
+            ]
+            yield frame
+
+    return seen.mapInPandas(found, "label int, n_words long, scores array<double>")
+
+
+def _evidence_of(passages: DataFrame, model: Toxicity) -> DataFrame:
+    """label and evidence of each text."""
+
+    def weighed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            evidence = [
+                model.evidence(scores, n) for scores, n in zip(frame["scores"], frame["n_words"], strict=True)
+            ]
+            yield pd.DataFrame({"label": frame["label"], "evidence": np.array(evidence, dtype=float)})
+
+    return passages.mapInPandas(weighed, "label int, evidence double")
+
+
+def _decay(hits: dict[float, int], n_words: int, neutral: float, top: float) -> float:
     """The positive root of E[exp(decay * score)] = 1 over the words of clean texts."""
     values = np.array([*hits, top])
     share = np.array([*hits.values(), 1.0]) / (n_words + 1)
@@ -240,7 +338,7 @@ def toxicity_of(text: Column, model: Toxicity) -> Column:
                     for first, last, score in passages
                 ]
                 rows.append(
-                    (model.probability(model.evidence(passages, n_words)),
+                    (model.probability(model.evidence((p[2] for p in passages), n_words)),
                      [dict(zip(("first_word", "last_word", "expected"), e, strict=True))
                       for e in expected if e[2] < MAX_EXPECTED])
                 )

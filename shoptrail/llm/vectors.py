@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -15,8 +15,9 @@ BLOCK_QUERIES = 1_000
 MIN_BLOCKS = 16
 
 
-def finite_vectors(table: DataFrame, allow_zero: bool = True) -> DataFrame:
-    """vec_id and embedding (array<double>) of the rows of ``table`` that can be searched.
+def finite_vectors(table: DataFrame, allow_zero: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """vec_id, embedding (array<double>) and the columns ``keep`` of the rows of ``table`` that can be
+    searched.
 
     Leaves out null ids, null and empty vectors, vectors with a null or non-finite component, those
     of another length than most, and (unless allowed) those that are zero throughout.
@@ -24,6 +25,7 @@ def finite_vectors(table: DataFrame, allow_zero: bool = True) -> DataFrame:
     vectors = table.select(
         F.col("vec_id").cast("long").alias("vec_id"),
         F.col("embedding").cast("array<double>").alias("embedding"),
+        *keep,
     )
     usable = F.col("vec_id").isNotNull() & F.forall(
         "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
@@ -49,6 +51,14 @@ def stacked(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy()) if len(column) else np.zeros((0, 0))
 
 
+def stack_columns(column: pd.Series, width: int, missing: int) -> np.ndarray:
+    """A column of lists of at most ``width`` whole numbers as a matrix, filled up with ``missing``."""
+    filled = np.full((len(column), width), missing, dtype=np.int64)
+    for row, values in zip(filled, column, strict=True):
+        row[: len(values)] = values
+    return filled
+
+
 def search_blocks(
     candidates: DataFrame,
     n_blocks: int,
@@ -84,6 +94,47 @@ def search_blocks(
     )
 
 
+def stream_blocks(
+    candidates: DataFrame,
+    n_blocks: int,
+    queries: DataFrame,
+    prepare: Callable[[pd.DataFrame], object],
+    search: Callable[[object, pd.DataFrame], pd.DataFrame],
+    schema: str,
+) -> DataFrame:
+    """What ``search`` returns for all ``queries`` in every block of ``candidates``.
+
+    Candidates are dealt into ``n_blocks`` and stay there; only queries are copied, once to each block.
+    A task holds one block at a time, made ready by ``prepare``, and takes the queries in batches, so
+    their number doesn't matter to its memory. ``queries`` may have more columns than ``candidates``.
+    """
+    block = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int")
+    held = candidates.withColumn("block", block).withColumn("asked", F.lit(False))
+    asked = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))).withColumn(
+        "asked", F.lit(True)
+    )
+
+    def searched(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, rows, ready = None, [], None
+        for frame in frames:
+            for (number, question), part in frame.groupby(["block", "asked"]):
+                if number != current:
+                    current, rows, ready = number, [], None
+                if not question:
+                    rows.append(part)
+                elif rows or ready is not None:
+                    if ready is None:
+                        ready, rows = prepare(pd.concat(rows, ignore_index=True)), []
+                    yield search(ready, part.reset_index(drop=True))
+
+    return (
+        held.unionByName(asked, allowMissingColumns=True)
+        .repartition(n_blocks, "block")
+        .sortWithinPartitions("block", "asked")
+        .mapInPandas(searched, schema)
+    )
+
+
 def every_nth(every: int) -> Column:
     """Rows whose vec_id is divisible by ``every``."""
     return F.col("vec_id") % every == 0

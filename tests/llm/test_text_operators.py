@@ -5,13 +5,16 @@ from __future__ import annotations
 import os
 import random
 import re
+import string
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from shoptrail.llm import html_text, licenses, mixing, packing, simhash, text_quality, token_counts, toxicity
+from shoptrail.llm.labelled import held_out
 
 SCHEMA = "doc_id long, text string, source string, row string, words string, label int, size int"
 
@@ -192,3 +195,34 @@ def test_models_without_labels_score_everything(spark, docs):
     model = toxicity.fit_toxicity(docs, labels)
     assert toxicity.drop_toxic(docs, model).count() == docs.count()
     assert text_quality.keep_good(docs, text_quality.fit_quality(docs, labels)).count() == docs.count()
+
+
+def test_toxic_words_of_several_vocabularies_are_learned(spark, data_root):
+    """Held-out toxic texts are caught although each wording occurs in a quarter of the texts only. The
+    wordings are made up by moving every letter some places on in the alphabet."""
+    path, letters = str(data_root / "sf0.1"), string.ascii_lowercase
+    docs = spark.read.parquet(f"{path}/documents.parquet")
+    wording = F.col("text")
+    for i in range(1, 4):
+        moved = letters[5 * i :] + letters[: 5 * i]
+        other = F.translate(F.lower("text"), letters, moved)
+        wording = F.when(F.pmod(F.xxhash64("doc_id"), F.lit(4)) == i, other).otherwise(wording)
+    docs = docs.withColumn("text", wording)
+    labels = spark.read.parquet(f"{path}/labels.parquet")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).where(held_out())
+    rows = scored.join(labels, "doc_id").select("toxic", F.col("score") >= toxicity.THRESHOLD).collect()
+    caught = [found for toxic, found in rows if toxic]
+    kept = [not found for toxic, found in rows if not toxic]
+    assert len(caught) > 50
+    assert sum(caught) > 0.8 * len(caught)
+    assert sum(kept) > 0.99 * len(kept)
+
+
+def test_copies_of_a_text_count_once(spark):
+    pick = random.Random(2)
+    base = [" ".join(pick.choices(["".join(pick.choices("abcdefgh", k=4)) for _ in range(900)], k=80)) for _ in range(9)]
+    near = [text.replace(text.split()[40], "other", 1) for text in base for _ in range(30)]
+    texts = spark.createDataFrame([*enumerate(base + near)], "doc_id long, text string")
+    kept = toxicity.without_copies(texts).collect()
+    assert 9 <= len(kept) <= 12
+    assert toxicity.without_copies(texts.limit(0)).count() == 0
