@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from shoptrail.llm.tables import corpus_table
 from shoptrail.session import checkpointed
@@ -46,10 +47,13 @@ class BatchTokenizer:
     ``ranks_path`` names a byte-level vocabulary as ranks. Its split pattern never joins text
     across a single space between two words, so a text's ids are those of its words, each taken
     with the space before it; and only the first id of such a word starts with a space. Texts with
-    other white space next to a space are encoded whole.
+    other white space next to a space are encoded whole. Tokens added to the vocabulary, such as end
+    marks, are only known to the tokenizer file beside the ranks, which encodes the texts that hold any.
     """
 
     def __init__(self, ranks_path: str):
+        self.full = Tokenizer.from_file(os.path.splitext(ranks_path)[0] + ".json")
+        self.added = [token.content for token in self.full.get_added_tokens_decoder().values()]
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding(
@@ -66,8 +70,14 @@ class BatchTokenizer:
         uneven = np.array([not w or w[0].isspace() or w[-1].isspace() for w in words], dtype=bool)
         ids, first, count = self._word_ids(words, uneven)
         whole = np.logical_or.reduceat(np.append(uneven[at], False), bounds[:-1]) if len(at) else []
+        marked = np.zeros(len(texts), dtype=bool)
+        for token in self.added:
+            marked |= pc.fill_null(pc.match_substring(texts, token), False).to_numpy(zero_copy_only=False)
         out = []
         for i, (low, high) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+            if marked[i]:
+                out.append(np.array(self.full.encode(texts[i].as_py(), add_special_tokens=False).ids, "<u4"))
+                continue
             if whole[i]:
                 out.append(np.array(self.encoding.encode_ordinary(texts[i].as_py() or ""), "<u4"))
                 continue

@@ -6,6 +6,7 @@ import os
 import random
 import re
 import string
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -60,6 +61,16 @@ def test_packing_round_trip(spark, docs):
     assert packing.pack_documents(empty(spark), packing.default_ranks()).count() == 0
 
 
+def test_packed_ids_are_the_tokenizers_own(spark):
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    texts = ["see <|endoftext|> here", "<|endoftext|>", "a<|endoftext|><|endoftext|> b ", "<|endof text|>", None, "a  b"]
+    rows = packing.pack_documents(corpus(spark, texts + texts), packing.default_ranks()).collect()
+    for r in rows:
+        ids = tokenizer.encode((texts + texts)[r.doc_id] or "", add_special_tokens=False).ids + [packing.END_ID]
+        assert (r.length, r.ids_crc32) == (len(ids), zlib.crc32(np.array(ids, "<u4")))
+    assert len(rows) == 2 * len(texts)
+
+
 def test_best_fit_matches_one_by_one():
     pick = random.Random(1)
     for _ in range(50):
