@@ -29,7 +29,7 @@ def learnable_labels(labels: DataFrame, label: str) -> DataFrame:
 def labelled_texts(
     docs: DataFrame, labels: DataFrame, label: str, max_labelled: int = MAX_LABELLED
 ) -> DataFrame:
-    """Texts with their ``label`` (0 or 1), kept in the shared folder.
+    """doc_id, text and ``label`` (0 or 1) of labelled documents, kept in the shared folder.
 
     Takes the labels of up to ``max_labelled`` documents that are not held out, in a random but
     repeatable choice. Only these labels are broadcast, so no text is shuffled.
@@ -39,4 +39,4 @@ def labelled_texts(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
-    return checkpointed(texts.join(F.broadcast(chosen), "doc_id").select("text", "label"))
+    return checkpointed(texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label"))

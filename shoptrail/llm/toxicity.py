@@ -3,8 +3,7 @@
 Words score by how much likelier they are in toxic documents, as log odds under a Dirichlet prior,
 if that can't be chance; all others cost a little. One pass over a text then finds every stretch with
 a maximal total score. How high such a total gets by chance in a clean text of the same length follows
-an extreme-value law, and only what exceeds it counts as evidence. Terms are counted over all labelled
-documents; only the few numbers of the final calibration come from a bounded sample of them.
+an extreme-value law, and only what exceeds it counts as evidence.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm.labelled import MAX_LABELLED, held_out, labelled_texts, learnable_labels
+from shoptrail.llm.labelled import MAX_LABELLED, held_out, labelled_texts
 from shoptrail.llm.tables import corpus_table
 from shoptrail.session import checkpointed
 
@@ -29,6 +28,11 @@ THRESHOLD = 0.5
 # How many standard deviations a term's counts must lie above an equal share. Hardly one of ten
 # thousand terms gets that far by chance.
 MIN_Z = 4.0
+# A term must also be so many times likelier in toxic texts: with enough texts, any difference is sure.
+MIN_RATIO = 4.0
+# Labelled documents that terms are learned from, at most. Rare toxic words take more of them than the
+# calibration does.
+MAX_TERM_TEXTS = 100_000
 # Distinct terms that a task counts before it passes the counts on.
 COUNTED_AT_ONCE = 1_000_000
 # Beginnings of words are terms too, so that inflected and compound forms are recognised.
@@ -171,17 +175,18 @@ def term_counts(texts: DataFrame, name: str) -> DataFrame:
     return parts.groupBy("term").agg(F.sum(name).alias(name))
 
 
-def toxic_terms(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
-    """Terms that are surely likelier in the texts labelled 1, with their log odds.
+def toxic_terms(texts: DataFrame) -> dict[str, float]:
+    """Terms that are surely likelier in the ``texts`` (doc_id, text, label) labelled 1, with their log
+    odds.
 
     The Dirichlet prior follows the share of all texts that hold a term, and weighs as much as the
     texts labelled 1. So log odds depend on shares alone, not on how many texts there are, and how
     sure a term is comes from a likelihood-ratio test. A toxic text that was copied many times counts
     once, or all of its words would seem toxic.
     """
-    toxic_texts = checkpointed(without_copies(checkpointed(docs.join(labels.where("label = 1"), "doc_id"))))
-    clean_texts = docs.join(labels.where("label = 0"), "doc_id")
-    toxic, clean = float(toxic_texts.count()), float(labels.where("label = 0").count())
+    toxic_texts = checkpointed(without_copies(texts.where("label = 1")))
+    clean_texts = texts.where("label = 0")
+    toxic, clean = float(toxic_texts.count()), float(clean_texts.count())
     if not clean or not toxic:
         return {}
     held = F.col("clean") + F.col("toxic")
@@ -199,7 +204,7 @@ def toxic_terms(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
         .join(term_counts(clean_texts, "clean"), "term", "left")
         .fillna(0, "clean")
         .withColumn("odds", log_share("toxic", toxic) - log_share("clean", clean))
-        .where((F.col("odds") > 0) & (2 * (surprise("toxic", toxic) + surprise("clean", clean)) > MIN_Z**2))
+        .where((F.col("odds") > math.log(MIN_RATIO)) & (2 * (surprise("toxic", toxic) + surprise("clean", clean)) > MIN_Z**2))
         .select("term", "odds")
         .collect()
     )
@@ -207,18 +212,19 @@ def toxic_terms(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, label: str = "toxic", max_labelled: int = MAX_LABELLED
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str = "toxic",
+    max_labelled: int = MAX_LABELLED,
+    max_term_texts: int = MAX_TERM_TEXTS,
 ) -> Toxicity:
-    """Fit on the labelled documents (doc_id, ``label``) that are not held out.
+    """Fit on labelled documents (doc_id, ``label``) that are not held out.
 
-    Terms are learned from all of them. What passages score by chance, and the final logistic line,
-    come from up to ``max_labelled``. Without labels of both kinds every text gets the same low score.
+    Terms are learned from up to ``max_term_texts`` of them. What passages score by chance, and the final
+    logistic line, come from up to ``max_labelled``. Without labels of both kinds every text gets the
+    same low score.
     """
-    known = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-    )
-    terms = toxic_terms(known, checkpointed(learnable_labels(labels, label)))
+    terms = toxic_terms(labelled_texts(docs, labels, label, max_term_texts))
     if not terms:
         return Toxicity(terms)
 
