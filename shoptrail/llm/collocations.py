@@ -29,7 +29,7 @@ TOP = 2_000
 COVERED = 80
 SCORE_UNIT = 2_000_000
 # Words that a task counts before it passes the counts on.
-WORDS_AT_ONCE = 4_000_000
+WORDS_AT_ONCE = 1_000_000
 # Width of a tile, and how many pairs make it crowded.
 TILE = 1024
 CROWDED = TILE * TILE // 16
