@@ -15,6 +15,7 @@ import string
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -83,6 +84,19 @@ def count_pairs(first: np.ndarray, second: np.ndarray, width: int) -> tuple[np.n
     return found[order], counts[order]
 
 
+def word_codes(words: list[bytes], language: str) -> np.ndarray:
+    """64-bit hashes of ``words`` in ``language``."""
+    import xxhash
+
+    start = language.encode() + b" "
+    return np.array([xxhash.xxh64_intdigest(start + word) for word in words], dtype=np.uint64)
+
+
+def longer_codes(codes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The codes of phrases that add a word each, given the codes of what comes before and of the words."""
+    return codes * np.uint64(0x9E3779B97F4A7C15) + words
+
+
 def phrase_counts(
     words: np.ndarray, names: list[bytes], size: int, fields: list[np.ndarray], language: str
 ) -> tuple[list[bytes], np.ndarray]:
@@ -98,40 +112,59 @@ def phrase_counts(
     names = [names[i] for i in by_frequency]
     width = max(len(names), 1)
 
-    phrases, at = names, words  # the phrases of one size, and which of them starts at each word
+    of_words = codes = word_codes(names, language)
+    at, parts = words, []  # which phrase starts at each word; what the phrases of each size consist of
     for length in range(2, size + 1):
-        frequent = np.append(marked(phrases, fields[length - 2], language), False)
+        frequent = np.append(marked(codes, fields[length - 2]), False)
         at = np.where(frequent[at], at, -1)
         places = np.flatnonzero((at[:-1] >= 0) & (at[1:] >= 0))
         places = places[places + length - 1 < len(words)]
         first, last = at[places], words[places + length - 1]
-        codes, counts = count_pairs(first, last, width)
+        pairs, counts = count_pairs(first, last, width)
         by_frequency = np.argsort(-counts, kind="stable")
-        heads, tails = np.divmod(codes[by_frequency], width)
-        phrases = [phrases[a] + b" " + names[b] for a, b in zip(heads.tolist(), tails.tolist(), strict=True)]
-        rank = np.empty(len(codes), dtype=np.int64)
-        rank[by_frequency] = np.arange(len(codes))
-        at = np.full(len(words), -1)
-        at[places] = rank[np.searchsorted(codes, first * width + last)]
+        heads, tails = np.divmod(pairs[by_frequency], width)
+        parts.append((heads, tails))
         counts = counts[by_frequency]
-    return phrases, counts
-
-
-def marked(phrases: list[bytes], field: np.ndarray, language: str) -> np.ndarray:
-    """Which of ``phrases`` have their bit set in ``field``."""
-    import xxhash
-
-    start = language.encode() + b" "
-    hashes = np.array([xxhash.xxh64_intdigest(start + p, 42) for p in phrases], dtype=np.uint64)
-    bits = hashes & np.uint64(FIELD_BITS - 1)
+        if length < size:
+            codes = longer_codes(codes[heads], of_words[tails])
+            rank = np.empty(len(pairs), dtype=np.int64)
+            rank[by_frequency] = np.arange(len(pairs))
+            at = np.full(len(words), -1)
+            at[places] = rank[np.searchsorted(pairs, first * width + last)]
+
+    chosen, columns = np.arange(len(counts)), []
+    for heads, tails in reversed(parts):
+        columns.append(tails[chosen].tolist())
+        chosen = heads[chosen]
+    columns.append(chosen.tolist())
+    spelled = zip(*([names[i] for i in column] for column in reversed(columns)), strict=True)
+    return [*map(b" ".join, spelled)], counts
+
+
+def marked(codes: np.ndarray, field: np.ndarray) -> np.ndarray:
+    """Which of the phrases with these ``codes`` have their bit set in ``field``."""
+    bits = codes & np.uint64(FIELD_BITS - 1)
     return (field[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
 def field_of(phrases: DataFrame) -> np.ndarray:
-    """A bit field with the bits of all ``phrases`` (lang, phrase) set."""
-    bit = F.xxhash64(F.concat_ws(" ", "lang", "phrase")).bitwiseAND(F.lit(FIELD_BITS - 1))
+    """A bit field with the bits of all ``phrases`` (lang, phrase) of one size set."""
+
+    def coded(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for language, own in frame.groupby("lang")["phrase"]:
+                codes, *rest = (
+                    word_codes([*column], language)
+                    for column in zip(*(phrase.encode().split(b" ") for phrase in own), strict=True)
+                )
+                for words in rest:
+                    codes = longer_codes(codes, words)
+                yield pd.DataFrame({"bit": (codes & np.uint64(FIELD_BITS - 1)).astype(np.int64)})
+
     pieces = (
-        phrases.select(F.floor(bit / PIECE_BITS).alias("piece"), (bit % PIECE_BITS).alias("bit"))
+        phrases.select("lang", "phrase")
+        .mapInPandas(coded, "bit long")
+        .select(F.floor(F.col("bit") / PIECE_BITS).alias("piece"), (F.col("bit") % PIECE_BITS).alias("bit"))
         .groupBy("piece")
         .agg(F.bitmap_construct_agg("bit").alias("bits"))
         .collect()
