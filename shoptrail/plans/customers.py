@@ -95,7 +95,7 @@ def products_bought_together(cs: Clickstream) -> DataFrame:
             "baskets_together",
             (together / F.col("a")).alias("share_of_a"),
             (together / F.col("b")).alias("share_of_b"),
-            (together * F.col("total") / (F.col("a") * F.col("b"))).alias("lift"),
+            (together / F.col("a") * (F.col("total") / F.col("b"))).alias("lift"),
         )
     )
 
