@@ -142,7 +142,7 @@ def exposure_chances(counts: DataFrame) -> DataFrame:
             # The last value of a trait needs no flag; a single value still gets one.
             OneHotEncoder(inputCols=names["index"], outputCols=names["flags"], dropLast=False),
             VectorAssembler(inputCols=names["flags"], outputCol="features"),
-            LogisticRegression(weightCol="visits", regParam=1e-7, maxIter=200, tol=1e-9),
+            LogisticRegression(weightCol="visits", regParam=1e-6, maxIter=200, tol=1e-7),
         ]
     ).fit(labelled)
     chance = vector_to_array("probability")[1]

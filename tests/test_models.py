@@ -201,3 +201,9 @@ def test_single_touch_credit_of_one_step_journeys(spark):
         for r in attribution.first_last_touch_attribution(_single_visit_users(spark)).collect()
     }
     assert result == {"Winter": (1, 1, 1), "Flash": (1, 1, 1), "(no campaign)": (2, 2, 2)}
+
+
+def test_models_of_empty_tables_have_no_rows(spark):
+    none = clickstream_from_rows(spark)
+    assert models.visitor_segments(none).collect() == []
+    assert models.purchase_propensity(none).collect() == []
