@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document in the training sequences."""
-    return packing.pack_documents(docs, packing.default_ranks())
+    """The place of every piece of every document in the training sequences, which keep the mixed order."""
+    return packing.pack_in_order(docs, packing.default_ranks())
 
 
 STAGES = [

@@ -37,6 +37,10 @@ APART_NAMES = {
     "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe",
     "toolbar", "widget",
 }
+# Class names that start or end like this tell what state an element is in, not what it is:
+# "has-sidebar" or "comments-open" stand on the element that holds the whole article.
+STATE_STARTS = {"has", "no", "with", "without"}
+STATE_ENDS = {"closed", "disabled", "enabled", "open"}
 CONTENT = {"article", "main"}
 BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog",
@@ -67,11 +71,15 @@ _NAME = re.compile(r"[a-z]+")
 
 @dataclass
 class Block:
-    """Text between two block borders: its place, the tags before it and whether it is apart."""
+    """Text between two block borders: its place, the tags before it and whether it is apart.
+
+    ``named`` numbers the elements around it that only their names set apart.
+    """
 
     place: str
     apart: bool
     labelled: bool
+    named: tuple[int, ...] = ()
     tags: int = 0
     links: int = 0
     parts: list[str] = field(default_factory=list)
@@ -81,10 +89,37 @@ class Block:
         return " ".join("".join(self.parts).split())
 
 
+def sets_apart(attributes: list[str]) -> bool:
+    """Whether a class, id or role among ``attributes`` names a part that isn't main text."""
+    for value in " ".join(attributes).split():
+        words = _NAME.findall(value)
+        state = len(words) > 1 and (words[0] in STATE_STARTS or words[-1] in STATE_ENDS)
+        if not state and not APART_NAMES.isdisjoint(words):
+            return True
+    return False
+
+
+def settle_names(blocks: list[Block], titled: set[int]) -> list[Block]:
+    """Set apart the ``blocks`` in elements named like menus, comments and so on.
+
+    An element that holds the page's title and most of its text is the article, however it is named.
+    """
+    words: Counter[int] = Counter()
+    if titled:
+        for block in blocks:
+            size = len(block.text.split())
+            words.update(dict.fromkeys((-1, *block.named), size))
+    content = {n for n in titled if 2 * words[n] > words[-1]}
+    for block in blocks:
+        block.apart = block.apart or not content.issuperset(block.named)
+    return blocks
+
+
 def blocks_of(page: str) -> list[Block]:
     """The text blocks of ``page`` in order, whatever is unclosed or misplaced in it."""
     found: list[Block] = []
-    open_tags: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    open_tags: list[tuple[str, str, bool, bool, tuple[int, ...]]] = [("", "", False, False, ())]
+    titled: set[int] = set()
     opened: Counter[str] = Counter()
     block = Block("", False, False)
     at = 0
@@ -96,7 +131,7 @@ def blocks_of(page: str) -> list[Block]:
             block = Block("", False, False)
         else:
             block.parts = []
-        _, block.place, block.apart, block.labelled = open_tags[-1]
+        _, block.place, block.apart, block.labelled, block.named = open_tags[-1]
 
     for token in _TOKEN.finditer(page):
         if token.start() > at:
@@ -114,13 +149,17 @@ def blocks_of(page: str) -> list[Block]:
                     if name == tag:
                         break
         elif tag not in VOID:
-            _, place, apart, labelled = open_tags[-1]
-            names = {n for a in _NAMES.findall(attributes) for n in _NAME.findall(a.lower())}
+            _, place, apart, labelled, named = open_tags[-1]
+            values = [a.lower() for a in _NAMES.findall(attributes)]
+            names = {n for a in values for n in _NAME.findall(a)}
             apart = apart or tag in APART or (tag == "header" and not labelled)
-            apart = apart or not names.isdisjoint(APART_NAMES) and tag not in ("body", "html")
+            if tag not in ("body", "html") and not names.isdisjoint(APART_NAMES) and sets_apart(values):
+                named = (*named, token.start())
+            if tag == "h1":
+                titled.update(named)
             if is_block:
                 place = " ".join([tag, *sorted(names)[:3]])
-            open_tags.append((tag, place, apart, labelled or tag in CONTENT or "main" in names))
+            open_tags.append((tag, place, apart, labelled or tag in CONTENT or "main" in names, named))
             opened[tag] += 1
         if is_block:
             border()
@@ -131,7 +170,7 @@ def blocks_of(page: str) -> list[Block]:
     if at < len(page):
         block.parts.append(html.unescape(page[at:]))
     border()
-    return found
+    return settle_names(found, titled)
 
 
 def main_text(page: str | None, scores: dict[str, float]) -> str:

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from shoptrail.llm.tables import corpus_table
 
 BLOCK_CHARS = 200_000
-CYCLE = 1000
+CYCLE = 50_000
 # Sources named with a weight of their own at most; the rest share one weight.
-MAX_SOURCES = 500
+MAX_SOURCES = 2000
 TEMPERATURE = 0.7
 UNBOUNDED = Window.unboundedPreceding
 

@@ -254,6 +254,39 @@ def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY) -
     ).mapInPandas(place, PLACED_COLUMNS)
 
 
+def pack_in_order(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY) -> DataFrame:
+    """Pack ``docs`` like :func:`pack_documents`, with sequences numbered in the order of the documents.
+
+    ``docs`` must be read straight from files; their order is that of the files and of the rows in them. A
+    sequence takes the place of its first piece, which is its longest. So the order that the documents
+    were stored in carries over to the sequences, and these are as full as without it.
+    """
+    stored = docs.select(
+        F.col("doc_id").cast("long").alias("own_id"), "text",
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"),
+    )
+    # One row per file. Names differ by a number that may gain digits, so shorter ones come first.
+    files = stored.groupBy("file").agg(F.max("row").alias("last")).select(
+        "file",
+        (F.row_number().over(Window.orderBy(F.length("file"), "file")) - 1).alias("nth_file"),
+        (F.max("last").over(Window.partitionBy(F.lit(0))) + 1).alias("per_file"),
+    )
+    place = F.col("nth_file") * F.col("per_file") + F.col("row")
+    numbered = stored.join(F.broadcast(checkpointed(files)), "file").withColumn("doc_id", place)
+    packed = checkpointed(pack_documents(numbered, ranks_path, capacity))
+    pieces = (packed.agg(F.max("piece")).first()[0] or 0) + 1
+    order = packed.where("offset = 0").select(
+        "sequence_id", (F.col("doc_id") * pieces + F.col("piece")).alias("ordered_id")
+    )
+    return (
+        packed.join(order, "sequence_id")
+        .withColumn("sequence_id", F.col("ordered_id"))
+        .join(numbered.select("doc_id", "own_id"), "doc_id")
+        .withColumn("doc_id", F.col("own_id"))
+        .select(*packed.columns)
+    )
+
+
 def default_ranks() -> str:
     """The vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)

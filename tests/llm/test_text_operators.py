@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -61,6 +62,38 @@ def test_packing_round_trip(spark, docs):
     assert packing.pack_documents(empty(spark), packing.default_ranks()).count() == 0
 
 
+def test_sequences_keep_the_stored_order(spark, docs, tmp_path):
+    repeated = docs.union(docs.where("doc_id < 20")).withColumn("doc_id", F.when(F.col("doc_id") != 3, F.col("doc_id")))
+    repeated.repartition(3).write.parquet(str(tmp_path / "docs"))
+    stored = spark.read.parquet(str(tmp_path / "docs"))
+    order = stored.select("text", "_metadata.file_name", "_metadata.row_index").collect()
+    order = sorted(order, key=lambda r: (r.file_name, r.row_index))
+    found = packing.pack_in_order(stored, packing.default_ranks())
+    plain = packing.pack_documents(stored, packing.default_ranks())
+    assert found.schema == plain.schema
+    rows, columns = found.collect(), ["doc_id", "piece", "start", "length", "ids_crc32"]
+    assert Counter(map(repr, found.select(*columns).collect())) == Counter(map(repr, plain.select(*columns).collect()))
+    filled = Counter()
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == filled[r.sequence_id]
+        filled[r.sequence_id] += r.length
+    assert max(filled.values()) <= packing.CAPACITY
+    assert len(filled) == plain.select("sequence_id").distinct().count()
+    tokenizer = packing.BatchTokenizer.load(packing.default_ranks())
+    first_pieces = []
+    for r in order:
+        (ids,) = tokenizer.encode(pa.array([r.text], pa.string()))
+        ids = np.append(ids, np.uint32(packing.END_ID))
+        cut = (len(ids) - 1) % packing.CAPACITY + 1
+        first_pieces += [zlib.crc32(ids[max(0, end - packing.CAPACITY) if end > cut else 0 : end])
+                         for end in range(cut, len(ids) + 1, packing.CAPACITY)]
+    openers = iter(first_pieces)
+    # every sequence's first piece comes later in the stored order than that of the sequence before
+    assert all(r.ids_crc32 in openers for r in sorted(rows, key=lambda r: r.sequence_id) if r.offset == 0)
+    spark.createDataFrame([], stored.schema).write.parquet(str(tmp_path / "none"))
+    assert packing.pack_in_order(spark.read.parquet(str(tmp_path / "none")), packing.default_ranks()).count() == 0
+
+
 def test_packed_ids_are_the_tokenizers_own(spark):
     tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
     texts = ["see <|endoftext|> here", "<|endoftext|>", "a<|endoftext|><|endoftext|> b ", "<|endof text|>", None, "a  b"]
@@ -175,6 +208,20 @@ def test_main_text(spark):
     assert [r.n_chars for r in found] == [len(r.text) for r in found]
 
 
+@pytest.mark.parametrize("names", ["content has-sidebar", "post comments-open", "promoted-story", "content"])
+def test_articles_stay_whatever_their_element_is_called(names):
+    # Made-up pages: the article's own element has a name that sounds like something else.
+    story = "".join(f"<p>Paragraph {i} of the story goes on.</p>" for i in range(9))
+    remarks = "<div class='comments'>" + "<p>I have a lot to say about this.</p>" * 30 + "</div>"
+    side = "<div class='sidebar left'><p>Most read this week</p></div>"
+    page = f"<body><div class='banner'><h1>Daily</h1></div><div class='{names}'><h1>Title</h1>{story}</div>{side}"
+    expected = "\n".join(["Title", *(f"Paragraph {i} of the story goes on." for i in range(9))])
+    scores = {"": 1.0}
+    assert html_text.main_text(page, scores) == expected
+    if names != "promoted-story":
+        assert html_text.main_text(page + remarks, scores) == expected
+
+
 def test_maximal_passages_match_brute_force():
     pick = random.Random(3)
     for _ in range(300):
