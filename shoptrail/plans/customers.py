@@ -14,7 +14,7 @@ from shoptrail.plans.attribution import journey_steps
 from shoptrail.plans.campaign_table import VISIT_SUMMARY_SQL, visit_summary
 from shoptrail.plans.runner import on_tables
 from shoptrail.plans.sqltext import pct_sql
-from shoptrail.session import saved_location
+from shoptrail.session import checkpointed, saved_location
 from shoptrail.sources import load_clickstream
 from shoptrail.sources.sinks import save_tables
 from shoptrail.sources.tables import EVENT_COLUMNS, Clickstream
@@ -118,13 +118,15 @@ def abandoned_cart_reminders(cs: Clickstream) -> DataFrame:
         .groupBy("visit_id", "cookie_id", "start", "bought")
         .agg(F.collect_list(F.struct("product_id", "adds", "last_add")).alias("cart"))
     )
-    owned = with_latest_owner(carts, cs.users).select("user_id", "start", "bought", F.inline("cart"))
-    last_bought = F.max(F.when(F.col("bought"), F.col("start"))).over(
-        Window.partitionBy("user_id", "product_id")
+    owned = checkpointed(
+        with_latest_owner(carts, cs.users).select("user_id", "start", "bought", F.inline("cart"))
     )
+    # Joined back instead of looked up in a window, so that the adds of one very active user can be split.
+    purchases = owned.where("bought").groupBy("user_id", "product_id").agg(F.max("start").alias("last_bought"))
     return (
-        owned.withColumn("last_bought", last_bought)
-        .where(~F.col("bought") & (F.col("last_bought").isNull() | (F.col("last_bought") <= F.col("start"))))
+        owned.where(~F.col("bought"))
+        .join(purchases, ["user_id", "product_id"], "left")
+        .where(F.col("last_bought").isNull() | (F.col("last_bought") <= F.col("start")))
         .groupBy("user_id", "product_id")
         .agg(F.sum("adds").alias("times_added"), F.max("last_add").alias("last_added_at"))
     )
