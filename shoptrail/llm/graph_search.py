@@ -9,6 +9,8 @@ is also the one with the largest inner product.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,6 +30,8 @@ SEARCH_BEAM = 64
 # A candidate is dropped if a kept neighbour is this many times closer to it (squared distance).
 RELAXATION = 1.44
 BATCH = 512
+# Queries that walk a graph together.
+QUERIES = 1_000
 
 
 def same_length(vectors: np.ndarray) -> np.ndarray:
@@ -175,6 +179,17 @@ def graph_index(vectors: DataFrame, k: int = TOP) -> tuple[DataFrame, int]:
     return checkpointed(dealt.groupBy("block").applyInPandas(build, schema)), n_blocks
 
 
+@dataclass
+class Graph:
+    """One block's graph, ready to be searched."""
+
+    vectors: np.ndarray
+    points: np.ndarray  # the vectors with a component more, which makes them equally long
+    edges: np.ndarray
+    start: int
+    ids: np.ndarray  # every point's list of ids
+
+
 def search_graphs(
     index: tuple[DataFrame, int], queries: DataFrame, k: int = TOP, width: int = SEARCH_BEAM
 ) -> DataFrame:
@@ -185,24 +200,26 @@ def search_graphs(
     """
     points, n_blocks = index
 
-    def search(held: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+    def prepare(held: pd.DataFrame) -> Graph:
+        held = held.sort_values("node")
+        vectors = stacked(held["embedding"])
+        edges = stacked(held["near"])
+        return Graph(vectors, same_length(vectors), edges, int(held["start"].iloc[0]), held["ids"].to_numpy())
+
+    def search(graph: Graph, asked: pd.DataFrame) -> pd.DataFrame:
         found = {"query_id": [], "vec_id": [], "score": []}
-        if len(held) and len(asked):
-            held = held.sort_values("node")
-            vectors, wanted = stacked(held["embedding"]), stacked(asked["embedding"])
+        for i in range(0, len(asked), QUERIES):
+            some = asked.iloc[i : i + QUERIES]
+            wanted = stacked(some["embedding"])
             walkers = np.column_stack([wanted, np.zeros(len(wanted))]).astype(np.float32)
-            beams, _ = beam_search(
-                same_length(vectors), stacked(held["near"]), held["start"].iloc[0], walkers,
-                max(width, k + 1),
-            )
-            ids = held["ids"].to_numpy()
-            for query_id, query, beam in zip(asked["vec_id"], wanted, beams, strict=True):
+            beams, _ = beam_search(graph.points, graph.edges, graph.start, walkers, max(width, k + 1))
+            for query_id, query, beam in zip(some["vec_id"], wanted, beams, strict=True):
                 beam = beam[beam >= 0]
-                scores = vectors[beam] @ query
+                scores = graph.vectors[beam] @ query
                 best = sorted(
                     (-score, vec_id)
                     for score, node in zip(scores.tolist(), beam, strict=True)
-                    for vec_id in ids[node]
+                    for vec_id in graph.ids[node]
                     if vec_id != query_id
                 )[:k]
                 found["query_id"] += [query_id] * len(best)
@@ -210,8 +227,10 @@ def search_graphs(
                 found["score"] += [-score for score, _ in best]
         return pd.DataFrame(found).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
 
+    # Points get an id beside their list of ids, because ids next to nulls would be read as floats.
+    held = points.withColumn("vec_id", F.get("ids", F.lit(0)))
     asked = queries.dropDuplicates(["vec_id"])
-    return search_blocks(points, n_blocks, asked, search, k, "double")
+    return search_blocks(held, n_blocks, asked, prepare, search, k, "double")
 
 
 def nearest_vectors(table: DataFrame, queries: DataFrame, k: int = TOP) -> DataFrame:

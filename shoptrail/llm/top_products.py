@@ -8,6 +8,8 @@ the bound for what remains, rules most vectors out, and only the rest are comput
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -23,25 +25,42 @@ TOP = 5
 QUERY_EVERY = 50
 # Vectors looked at together at first; doubled up to the last figure as the bounds get tighter.
 FIRST_STEP, LAST_STEP = 64, 4096
-# Products computed in full at once.
+# Queries answered at once, and products computed in full at once.
+QUERIES = 1_000
 SLICE = 100_000
 
 
-def top_products(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
-) -> pd.DataFrame:
-    """The ``k`` largest products of each query with ``vectors``, ties to the smaller id.
+@dataclass
+class SortedVectors:
+    """Vectors by descending length, with what the bounds need: the rotation's strongest directions,
+    the vectors' parts along them, and the length of the rest."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    lengths: np.ndarray
+    rotation: np.ndarray
+    near: np.ndarray
+    rest: np.ndarray
+
+    @classmethod
+    def of(cls, ids: np.ndarray, vectors: np.ndarray) -> SortedVectors:
+        lengths = np.linalg.norm(vectors, axis=1)
+        order = np.lexsort((ids, -lengths))
+        vectors, lengths = vectors[order], lengths[order]
+        _, directions = np.linalg.eigh(vectors.T @ vectors)
+        rotation = directions[:, ::-1][:, : max(1, vectors.shape[1] // 4)]  # strongest first
+        near = vectors @ rotation
+        rest = np.sqrt(np.maximum(lengths**2 - (near**2).sum(axis=1), 0))
+        return cls(ids[order], vectors, lengths, rotation, near, rest)
+
+
+def top_products(query_ids: np.ndarray, queries: np.ndarray, held: SortedVectors, k: int) -> pd.DataFrame:
+    """The ``k`` largest products of each query with the vectors ``held``, ties to the smaller id.
 
     Components are whole numbers, held as doubles. A vector with the query's own id is left out.
     """
-    lengths = np.linalg.norm(vectors, axis=1)
-    order = np.lexsort((ids, -lengths))
-    ids, vectors, lengths = ids[order], vectors[order], lengths[order]
-    _, rotation = np.linalg.eigh(vectors.T @ vectors)
-    rotation = rotation[:, ::-1]  # strongest directions first
-    head = max(1, vectors.shape[1] // 4)
-    near, near_queries = vectors @ rotation[:, :head], queries @ rotation[:, :head]
-    rest = np.sqrt(np.maximum(lengths**2 - (near**2).sum(axis=1), 0))
+    ids, vectors, lengths, near, rest = held.ids, held.vectors, held.lengths, held.near, held.rest
+    near_queries = queries @ held.rotation
     query_lengths = np.linalg.norm(queries, axis=1)
     rest_queries = np.sqrt(np.maximum(query_lengths**2 - (near_queries**2).sum(axis=1), 0))
 
@@ -88,17 +107,19 @@ def search_top_products(table: DataFrame, queries: DataFrame, k: int = TOP) -> D
     vectors = finite_vectors(table)
     n_blocks = blocks(vectors.count(), BLOCK_VECTORS, MIN_BLOCKS)
 
-    def search(held: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        if held.empty or asked.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        whole = [np.floor(SCALE * stacked(side["embedding"])) for side in (asked, held)]
-        return top_products(
-            asked["vec_id"].to_numpy(), whole[0], held["vec_id"].to_numpy(), whole[1], k
-        )
+    def prepare(rows: pd.DataFrame) -> SortedVectors:
+        return SortedVectors.of(rows["vec_id"].to_numpy(), np.floor(SCALE * stacked(rows["embedding"])))
+
+    def search(held: SortedVectors, asked: pd.DataFrame) -> pd.DataFrame:
+        wanted = np.floor(SCALE * stacked(asked["embedding"]))
+        parts = [
+            top_products(asked["vec_id"].to_numpy()[i : i + QUERIES], wanted[i : i + QUERIES], held, k)
+            for i in range(0, len(asked), QUERIES)
+        ]
+        return pd.concat(parts)
 
-    held = vectors.withColumn("block", F.floor(F.rand(0) * n_blocks).cast("int"))
     asked = finite_vectors(queries).dropDuplicates(["vec_id"])
-    return search_blocks(held, n_blocks, asked, search, k, "long")
+    return search_blocks(vectors, n_blocks, asked, prepare, search, k, "long")
 
 
 def search_top_products_job(spark: SparkSession, path: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 # Vectors are split into blocks of at most about this many, and into MIN_BLOCKS at least.
 BLOCK_VECTORS = 50_000
-BLOCK_QUERIES = 1_000
 MIN_BLOCKS = 16
 
 
@@ -63,29 +62,18 @@ def search_blocks(
     candidates: DataFrame,
     n_blocks: int,
     queries: DataFrame,
-    search: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+    prepare: Callable[[pd.DataFrame], object],
+    search: Callable[[object, pd.DataFrame], pd.DataFrame],
     k: int,
     score_type: str,
 ) -> DataFrame:
     """The ``k`` best candidates of every query, by score and then by smaller vec_id.
 
-    ``candidates`` has a column block, below ``n_blocks``. Queries are cut into blocks too, and each
-    task gets one block of either, both of limited size: ``search`` returns the best of that block
-    as query_id, vec_id and score. Only those few rows per query are ranked again over all blocks.
+    ``search`` returns the best of one block for a batch of queries, as query_id, vec_id and score (see
+    :func:`stream_blocks`). Only those few rows per query are ranked again over all blocks.
     """
-    n_parts = blocks(queries.count(), BLOCK_QUERIES)
-    part = F.pmod(F.xxhash64("vec_id"), F.lit(n_parts))
-    asked = queries.withColumn("part", part).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-    )
-    held = candidates.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))).withColumn(
-        "part", F.col("part").cast("long")
-    )
-    best = (
-        held.groupBy("block", "part")
-        .cogroup(asked.groupBy("block", "part"))
-        .applyInPandas(search, f"query_id long, vec_id long, score {score_type}")
-    )
+    schema = f"query_id long, vec_id long, score {score_type}"
+    best = stream_blocks(candidates, n_blocks, queries, prepare, search, schema)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         best.withColumn("rank", F.row_number().over(order))
@@ -104,12 +92,14 @@ def stream_blocks(
 ) -> DataFrame:
     """What ``search`` returns for all ``queries`` in every block of ``candidates``.
 
-    Candidates are dealt into ``n_blocks`` and stay there; only queries are copied, once to each block.
+    Candidates are dealt into ``n_blocks``, or lie in those that their column block names, and stay
+    there; only queries are copied, once to each block.
     A task holds one block at a time, made ready by ``prepare``, and takes the queries in batches, so
     their number doesn't matter to its memory. ``queries`` may have more columns than ``candidates``.
     """
     block = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int")
-    held = candidates.withColumn("block", block).withColumn("asked", F.lit(False))
+    held = candidates if "block" in candidates.columns else candidates.withColumn("block", block)
+    held = held.withColumn("asked", F.lit(False))
     asked = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))).withColumn(
         "asked", F.lit(True)
     )

@@ -43,6 +43,18 @@ def test_graph_search_recall(table, vectors):
     assert len(found & wanted) >= 0.95 * len(wanted)
 
 
+def test_graph_search_recall_in_a_block_much_larger_than_the_beam(spark, monkeypatch):
+    monkeypatch.setattr(graph_search, "MIN_BLOCKS", 1)
+    made = np.random.default_rng(1).normal(size=(4000, 16))
+    big = 2**60  # ids that a double can't hold exactly
+    table = spark.createDataFrame([(big + i, v.tolist()) for i, v in enumerate(made)], "vec_id long, embedding array<double>")
+    rows = graph_search.nearest_vectors(table, table.where(f"(vec_id - {big}) % 20 = 0")).collect()
+    found = {(r.query_id - big, r.vec_id - big) for r in rows}
+    wanted = {(q, v) for q, _, v, _ in expected(made, 20, 20)}
+    assert len(rows) == len(wanted)
+    assert len(found & wanted) >= 0.9 * len(wanted)
+
+
 def test_empty_table(table):
     none = table.limit(0)
     assert top_products.search_top_products(none, none).count() == 0
