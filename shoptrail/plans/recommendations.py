@@ -70,7 +70,8 @@ def recommend_products(cs: Clickstream, num_products: int = 10, rank: int = 16,
     """Up to ``num_products`` products for every user that they haven't bought yet, best first.
 
     Users and products get ``rank`` factors each by implicit-feedback matrix factorisation (alternating
-    least squares). Every user is then scored against all products in one pass; the product factors,
+    least squares), regularised strongly enough that users without a taste of their own get what most
+    others buy. Every user is then scored against all products in one pass; the product factors,
     whose number the page dimension bounds, go to all tasks. Ties go to the smaller product_id.
     """
     interest = product_interest(cs)
@@ -79,7 +80,7 @@ def recommend_products(cs: Clickstream, num_products: int = 10, rank: int = 16,
     if interest.isEmpty():
         return cs.spark.createDataFrame([], result)
     model = ALS(
-        rank=rank, maxIter=10, regParam=0.05, alpha=10.0, implicitPrefs=True, seed=seed,
+        rank=rank, maxIter=10, regParam=0.5, alpha=1.0, implicitPrefs=True, seed=seed,
         userCol="user", itemCol="product_id", ratingCol="strength",
         intermediateStorageLevel="MEMORY_AND_DISK",
     ).fit(interest)
