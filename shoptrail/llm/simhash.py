@@ -93,16 +93,18 @@ def _signed(bits: int) -> int:
 def near_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Edges (a, b) that connect the distinct ``fingerprint`` values within ``max_distance`` bits.
 
-    Only values that agree with another one in a covering table go on. For an even distance, two
-    of them are near exactly if flipping at most half that many bits of each gives the same
-    number, so each is sent to all numbers it reaches and those that meet are linked to the
-    smallest. With two bits at most 65 values can meet, so no group grows with the data, and no
-    list of pairs is written.
+    Two near values share a bucket of some covering table, so they differ only in bits which that
+    table ignores. Inside each bucket, every value is sent to all numbers that it reaches by
+    flipping up to half of ``max_distance`` ignored bits: for an even distance, two values are near
+    exactly if they meet at such a number, and those that meet are linked to the smallest. No list
+    of pairs is written, and how many values can meet depends on the distance alone, however full
+    a bucket is.
     """
     if max_distance < 2 or max_distance % 2:
         raise ValueError("max_distance must be an even number of bits, 2 or more")
+    masks = covering_masks(max_distance)
     tables = [F.struct(F.lit(t).alias("t"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("key"))
-              for t, m in enumerate(covering_masks(max_distance))]
+              for t, m in enumerate(masks)]
     buckets = prints.select("fingerprint", F.inline(F.array(*tables)))
     shared = checkpointed(
         buckets.groupBy("t", "key")
@@ -110,16 +112,15 @@ def near_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
         .where("low != high")
         .select("t", "key")
     )
-    candidates = buckets.join(shared, ["t", "key"], "left_semi").select("fingerprint").distinct()
-    reach = max_distance // 2
-    flips = [sum(1 << i for i in some) for n in range(reach + 1) for some in combinations(range(BITS), n)]
-    places = F.transform(
-        F.array(*(F.lit(_signed(flip)).cast("long") for flip in flips)),
-        lambda flip: F.col("fingerprint").bitwiseXOR(flip),
+    flips = prints.sparkSession.createDataFrame(
+        [(t, flip) for t, mask in enumerate(masks) for flip in ignored_flips(mask, max_distance // 2)],
+        "t int, flip long",
     )
     return (
-        candidates.select("fingerprint", F.explode(places).alias("place"))
-        .groupBy("place")
+        buckets.join(shared, ["t", "key"], "left_semi")
+        .join(F.broadcast(flips), "t")
+        .select("t", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("place"), "fingerprint")
+        .groupBy("t", "place")
         .agg(F.collect_list("fingerprint").alias("met"))
         .where(F.size("met") > 1)
         .select(F.array_min("met").alias("a"), F.explode("met").alias("b"))
@@ -127,6 +128,12 @@ def near_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     )
 
 
+def ignored_flips(mask: int, most: int) -> list[int]:
+    """All ways to flip up to ``most`` of the bits that ``mask`` leaves out, as signed numbers."""
+    free = [i for i in range(BITS) if not mask >> i & 1]
+    return [_signed(sum(1 << i for i in some)) for n in range(most + 1) for some in combinations(free, n)]
+
+
 def _grouped(hashed: DataFrame, max_distance: int) -> DataFrame:
     """The distinct fingerprints, each with the label of its group."""
     prints = checkpointed(hashed.select("fingerprint").distinct())
