@@ -5,8 +5,10 @@ weight ``w`` is cut into blocks; its block ``j`` is released at slot ``floor(j /
 slot ``ceil((j + 1) / w)``, and each slot goes to the released block that is due first. While all
 sources last, each one's share of the blocks so far is then less than one block off its target.
 
-Weights are rounded to whole slots of a cycle, so the schedule repeats and only one cycle of it is
-ever computed. The documents are placed by DataFrame expressions alone.
+The schedule repeats after a cycle of whole slots per source, so only one cycle of it is ever computed.
+The cycle's length is chosen to suit the weights: those that are whole parts of some number up to
+``CYCLE``, such as percentages, are met exactly however long the corpus is. Others are rounded to
+the nearest slot. The documents are placed by DataFrame expressions alone.
 """
 
 from __future__ import annotations
@@ -15,12 +17,14 @@ import heapq
 import math
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.tables import corpus_table
 
 BLOCK_CHARS = 200_000
+# Slots of a cycle at most.
 CYCLE = 50_000
 # Sources named with a weight of their own at most; the rest share one weight.
 MAX_SOURCES = 2000
@@ -34,6 +38,23 @@ SOURCE, SIZE, TURN, CHUNK, START, BLOCK, BLOCKS, SLOT = (
 )
 
 
+def best_cycle(weights: dict[str, float], longest: int = CYCLE) -> int:
+    """The cycle length up to ``longest`` at which no source is far from a whole number of slots.
+
+    Only the upper half is tried, since it holds a multiple of every shorter length.
+    """
+    lengths = np.arange(max(longest // 2, len(weights)) + 1, longest + 1)
+    if not weights or not len(lengths):
+        return longest
+    total = sum(weights.values())
+    furthest = np.zeros(len(lengths))
+    for weight in weights.values():
+        slots = lengths * (weight / total)
+        # A source that gets less than one slot is rounded up to it.
+        furthest = np.maximum(furthest, np.abs(slots - np.maximum(np.rint(slots), 1)))
+    return int(lengths[np.argmin(furthest.round(6))])
+
+
 def fair_cycle(weights: dict[str, float], cycle: int = CYCLE) -> list[tuple[str, int, int]]:
     """One cycle of the schedule: (source, which of its blocks in the cycle, slot).
 
@@ -79,7 +100,8 @@ def tempered_weights(
 ) -> dict[str, float]:
     """Target weights: each source's total ``size`` to the power ``temperature``.
 
-    Below 1 this lifts small sources and holds back large ones. The ``MAX_SOURCES`` largest are
+    Below 1 this lifts small sources and holds back large ones. Weights come in whole parts of about
+    ``CYCLE`` / 2, one at least, which a cycle meets exactly. The ``MAX_SOURCES`` largest are
     named; all others, and null, are one source, the empty name.
     """
     volumes = (
@@ -89,7 +111,9 @@ def tempered_weights(
         .limit(MAX_SOURCES)
         .collect()
     )
-    return {r["source"]: max(float(r["volume"]), 1.0) ** temperature for r in volumes}
+    lifted = {r["source"]: max(float(r["volume"]), 1.0) ** temperature for r in volumes}
+    part = 2 * sum(lifted.values()) / CYCLE
+    return {source: max(1, round(weight / part)) for source, weight in lifted.items()}
 
 
 def mix_sources(
@@ -97,7 +121,7 @@ def mix_sources(
     weights: dict[str, float],
     size: Column | None = None,
     block_size: int = BLOCK_CHARS,
-    cycle: int = CYCLE,
+    longest_cycle: int = CYCLE,
 ) -> DataFrame:
     """The rows of ``docs`` in mixed order, with the slot of their block in the column mix_slot.
 
@@ -110,25 +134,27 @@ def mix_sources(
     character, and all columns stay; one that is already called mix_slot is replaced.
     """
     size = text_size() if size is None else size
-    weights = {"": min(weights.values(), default=1.0)} | weights
+    named = F.coalesce(F.col("source").cast("string"), F.lit(""))
+    total, others = docs.agg(F.sum(size), F.bool_or(~named.isin([*weights]))).first()
+    if others:
+        weights = {"": min(weights.values(), default=1.0)} | weights
+    cycle = best_cycle(weights, longest_cycle)
     plan = fair_cycle(weights, cycle)
     blocks = Counter(source for source, _, _ in plan)
     slots = docs.sparkSession.createDataFrame(
         [(source, block, blocks[source], slot) for source, block, slot in plan],
         f"`{SOURCE}` string, `{BLOCK}` long, `{BLOCKS}` int, `{SLOT}` int",
     )
-    named = F.coalesce(F.col("source").cast("string"), F.lit(""))
     sized = docs.withColumns(
         {
-            SOURCE: F.when(named.isin(*weights), named).otherwise(""),
+            SOURCE: F.when(named.isin([*weights]), named).otherwise(""),
             SIZE: size,
             TURN: F.xxhash64(*(docs[c] for c in docs.columns)),
         }
     )
     # One source may hold most of the rows, so its running size is summed in two steps: chunk by
     # chunk and within each chunk. There are about as many chunks as thousands of units in each.
-    total = docs.agg(F.sum(size)).first()[0] or 0
-    sized = sized.withColumn(CHUNK, F.pmod(TURN, F.lit(math.isqrt(total // 1000) + 1)))
+    sized = sized.withColumn(CHUNK, F.pmod(TURN, F.lit(math.isqrt((total or 0) // 1000) + 1)))
     earlier_chunks = Window.partitionBy(SOURCE).orderBy(CHUNK).rowsBetween(UNBOUNDED, -1)
     earlier_rows = Window.partitionBy(SOURCE, CHUNK).orderBy(TURN).rowsBetween(UNBOUNDED, -1)
     starts = (

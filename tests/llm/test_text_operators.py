@@ -170,6 +170,18 @@ def test_fair_cycle_stays_within_one_block():
             assert all(abs(done[s] - n * (slot + 1) / len(plan)) < 1 for s, n in share.items())
 
 
+def test_mixing_holds_the_given_weights_over_many_cycles(spark):
+    weights = {"a": 1, "b": 2, "c": 7.3, "rare": 0.05}
+    rows = [(source, "x") for source, w in weights.items() for _ in range(round(w * 400))]
+    docs = spark.createDataFrame(rows, "source string, text string")
+    mixed = mixing.mix_sources(docs, weights, block_size=1, longest_cycle=500).collect()
+    assert mixed[-1].mix_slot == len(rows) - 1  # no slot is left empty
+    total, done = sum(weights.values()), Counter()
+    for n, row in enumerate(mixed, 1):
+        done[row.source] += 1
+        assert all(abs(done[s] - n * w / total) < 1 for s, w in weights.items())
+
+
 def test_mixing_keeps_every_row(spark, docs):
     both = docs.union(corpus(spark, made_up_texts()[:30], None)).union(docs.limit(5))
     mixed = mixing.mix_sources(both, mixing.tempered_weights(both), block_size=500)
