@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.calendar import event_date, hour_start
+from shoptrail.plans.campaign_table import VISIT_SUMMARY_SQL
 from shoptrail.session import fresh_location
 from shoptrail.sources.tables import (
     EVENT_COLUMNS,
@@ -23,7 +24,12 @@ from shoptrail.sources.tables import (
 )
 from shoptrail.streaming import versions
 from shoptrail.streaming.source import MAX_FILES, event_stream, for_each_batch, store_new_events
-from shoptrail.streaming.visits import merge_visit_batch, product_stats_table, visit_summary_table
+from shoptrail.streaming.visits import (
+    compact_visit_summary,
+    merge_visit_batch,
+    product_stats_table,
+    visit_summary_table,
+)
 
 COUNT_KEY = ["window_start", "event_type"]
 
@@ -163,6 +169,36 @@ def visit_summary_upsert_job(spark: SparkSession, path: str) -> DataFrame:
     return visit_summary_table(spark, root)
 
 
+def arrival_batches(events: DataFrame, count: int) -> list[DataFrame]:
+    """``events`` cut into ``count`` stretches of equal length by the time at which they arrived.
+    Rows without that time are in the first."""
+    arrived = F.col("received_at")
+    first, last = events.agg(F.min(arrived), F.max(arrived)).first()
+    if first is None or first == last:
+        return [events]
+    starts = [first + (last - first) * i / count for i in range(1, count)]
+    number = sum((F.coalesce(arrived >= F.lit(s), F.lit(False)).cast("int") for s in starts), F.lit(0))
+    return [events.where(number == i) for i in range(count)]
+
+
+def compact_visit_summary_job(spark: SparkSession, path: str, batches: int = 3) -> DataFrame:
+    """Visits and purchases per day, read from a visit summary that was merged in several batches
+    and then compacted."""
+    cs = load_clickstream(spark, path)
+    root = fresh_location(spark, "compact_visit_summary")
+    for batch_id, batch in enumerate(arrival_batches(cs.events, batches)):
+        merge_visit_batch(cs, batch, root, batch_id, products=False)
+    compact_visit_summary(spark, root)
+    return (
+        visit_summary_table(spark, root)
+        .groupBy(F.to_date("visit_start_time").alias("visit_date"))
+        .agg(
+            F.count("*").alias("num_visits"),
+            F.count_if(F.col("purchase_flag") == 1).alias("purchases"),
+        )
+    )
+
+
 # The final tables as plain SQL over the whole event table.
 DEDUPE_EVENTS_STREAM_SQL = "SELECT DISTINCT * FROM visit_events"
 
@@ -173,3 +209,10 @@ FROM (SELECT DISTINCT * FROM visit_events) e
 WHERE received_at <= event_time + INTERVAL 7 DAY
 GROUP BY 1, 2
 """
+
+VISITS_PER_DAY_SQL = f"""
+SELECT CAST(visit_start_time AS DATE) AS visit_date, CAST(count(*) AS BIGINT) AS num_visits,
+       CAST(count(*) FILTER (WHERE purchase_flag = 1) AS BIGINT) AS purchases
+FROM ({VISIT_SUMMARY_SQL}) v
+GROUP BY 1
+"""

@@ -137,6 +137,13 @@ def merge_visit_batch(
         _merge_products(cs, prior, after, root, batch_id)
 
 
+def compact_visit_summary(spark: SparkSession, root: str) -> None:
+    """Rewrite the visit summary under ``root`` without superseded rows and in few files, so that it
+    stays quick to read after many batches (see :func:`shoptrail.streaming.versions.compact`)."""
+    columns = [c for c in VISIT_COLUMNS if c != "visit_id"]
+    versions.compact(spark, _folder(root, SUMMARY_FOLDER), ["visit_id"], columns)
+
+
 def visit_summary_table(spark: SparkSession, root: str) -> DataFrame:
     """The current visit summary kept under ``root``: one row per visit, latest version."""
     columns = [c for c in VISIT_COLUMNS if c != "visit_id"]

@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from shoptrail.plans.campaign_table import visit_summary
 from shoptrail.plans.funnel import product_stats
-from shoptrail.sources import ingest
+from shoptrail.sources import ingest, sinks
 from shoptrail.sources.tables import EVENT_COLUMNS
 from shoptrail.streaming import jobs, versions
 from shoptrail.streaming.source import event_stream
 from shoptrail.streaming.visits import (
+    compact_visit_summary,
     merge_visit_batch,
     product_stats_table,
     stored_rows,
@@ -195,6 +196,48 @@ def test_replaying_a_batch_is_idempotent(spark, tmp_path):
     assert stored.count() == len(set(received))
 
 
+def test_compaction_keeps_the_content(spark, tmp_path, monkeypatch):
+    cs, root = edge_clickstream(spark), str(tmp_path)
+    batches = _batches()
+
+    def merge(i):
+        merge_visit_batch(cs, edge_clickstream(spark, batches[i]).events, root, i, products=False)
+        received = [r for rows in batches[: i + 1] for r in rows]
+        return visit_summary(edge_clickstream(spark, received))
+
+    merge(0)
+    expected = merge(1)
+    files = len(visit_summary_table(spark, root).inputFiles())
+
+    def stops_midway(df, location):
+        materialized(df, location)
+        raise RuntimeError("stopped")
+
+    materialized = sinks.materialize
+    monkeypatch.setattr(sinks, "materialize", stops_midway)
+    with pytest.raises(RuntimeError, match="stopped"):
+        compact_visit_summary(spark, root)
+    monkeypatch.undo()
+    assert _same(visit_summary_table(spark, root), expected)
+
+    compact_visit_summary(spark, root)
+    table = visit_summary_table(spark, root)
+    assert _same(table, expected)
+    compacted = versions.all_versions(spark, f"{root}/visit_summary", ["visit_id"])
+    assert compacted.count() == expected.count()  # no superseded rows are left
+    written = sorted(tmp_path.rglob("visit_summary_compacted/**/*.parquet"))
+    compact_visit_summary(spark, root)
+    assert sorted(tmp_path.rglob("visit_summary_compacted/**/*.parquet")) == written
+    assert len([f for f in written if "through_1" in str(f)]) == 2 <= files  # the stopped run's and this one's
+
+    merge(1)  # delivered again
+    assert _same(visit_summary_table(spark, root), expected)
+    expected = merge(2)
+    assert _same(visit_summary_table(spark, root), expected)
+    compact_visit_summary(spark, root)
+    assert _same(visit_summary_table(spark, root), expected)
+
+
 def test_file_with_other_column_types_fails_the_load(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -208,6 +251,7 @@ WHOLE_TABLE_RUNS = [
     ("ingest_visit_events", ingest.ingest_visit_events_job, ingest.INGEST_VISIT_EVENTS_SQL),
     ("dedupe_events_stream", jobs.dedupe_events_stream_job, jobs.DEDUPE_EVENTS_STREAM_SQL),
     ("event_counts_stream", jobs.event_counts_stream_job, jobs.EVENT_COUNTS_STREAM_SQL),
+    ("compact_visit_summary", jobs.compact_visit_summary_job, jobs.VISITS_PER_DAY_SQL),
 ]
 
 
