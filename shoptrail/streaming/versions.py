@@ -10,7 +10,7 @@ are never rewritten.
 
 Superseded rows and small files add up, so a table can be compacted now and then: :func:`compact`
 writes its current content once more, in a folder beside the table's, and from then on only that
-and newer versions are read. Older versions stay on storage until its retention rules remove them.
+and newer versions are read. The versions it covers stay on storage until someone removes them.
 """
 
 from __future__ import annotations
