@@ -1,75 +1,85 @@
-"""Alerts for carts left open, raised while the event stream runs."""
+"""Alerts for carts left open, raised while the event stream runs.
 
-from __future__ import annotations
+Each batch of the stream is judged in one go, together with the carts that earlier batches left open.
+What a batch finds out about its carts is kept beside the alerts, as one version per batch (see
+:mod:`shoptrail.streaming.versions`), so a batch that is replayed after a stop repeats no alert.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from shoptrail.operators.events import distinct_events
 from shoptrail.session import fresh_location
 from shoptrail.sources.tables import EVENTS, table_path
-from shoptrail.streaming.source import event_stream, run_available
+from shoptrail.streaming import versions
+from shoptrail.streaming.source import event_stream, for_each_batch, unseen
 
 ADD, PURCHASE = 2, 3
 ALERTS = "visit_id string, cookie_id string, alert_at timestamp_ntz, num_adds long"
-# The cart's adds (sequence numbers), when the latest arrived (microseconds), and whether it is settled:
-# bought, or alerted already.
-CART = "adds array<int>, last_add long, settled boolean"
+CART = ["visit_id", "cookie_id"]
+ARRIVAL = ["sequence_number", "event_type", "received_at"]
+# The adds of a cart that is still open; null once it is settled: bought, or alerted already.
+ADDS = "array<struct<sequence_number: int, event_type: int, received_at: timestamp_ntz>>"
+CARTS = f"{ALERTS}, adds {ADDS}, {versions.BATCH} long"
 
 
-def open_cart_alerts(events: DataFrame, wait_minutes: int = 60) -> DataFrame:
-    """One alert per cart of the stream ``events`` that has been open for ``wait_minutes``.
+def judge_carts(arrivals: DataFrame, clock: DataFrame, wait_minutes: int = 60) -> DataFrame:
+    """One row per cart of ``arrivals``, its adds and purchases so far, at the time that ``clock`` holds.
 
-    A cart is the events of a visit and cookie. It is due when that time has passed since its latest add
-    arrived and no purchase has; arrivals at that very moment still count. The clock is the arrival time
-    of all events, whatever their type. Each cart keeps a small state and a timer. Copies of an event
+    A cart is the events of a visit and cookie. It is due when ``wait_minutes`` have passed since its
+    latest add arrived and no purchase has; arrivals at that very moment still count. ``alert_at`` is the
+    first such moment before the clock, and ``num_adds`` counts the adds until then. Copies of an event
     change nothing.
     """
-    wait = wait_minutes * 60_000_000
-
-    def follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        adds, last_add, settled = state.get if state.exists else ([], 0, False)
-        adds, due = [*adds], None
-        if not state.hasTimedOut:
-            rows = pd.concat(frames).sort_values("arrived")
-            for arrived, event_type, number in zip(
-                rows["arrived"].tolist(), rows["event_type"].tolist(), rows["sequence_number"].tolist(), strict=True
-            ):
-                if settled:
-                    break
-                if adds and arrived > last_add + wait:
-                    due, settled = last_add + wait, True
-                elif event_type == PURCHASE:
-                    settled = True
-                elif number not in adds:
-                    adds.append(number)
-                    last_add = arrived
-        if adds and not settled and (last_add + wait) // 1000 < state.getCurrentWatermarkMs():
-            due, settled = last_add + wait, True
-        if due is not None:
-            yield pd.DataFrame(
-                {"visit_id": [key[0]], "cookie_id": [key[1]], "alert_at": [pd.Timestamp(due, unit="us")],
-                 "num_adds": [len(adds)]}
-            )
-        state.update(([] if settled else adds, last_add, settled))
-        if adds and not settled:
-            state.setTimeoutTimestamp((last_add + wait) // 1000)
-
-    # Only adds and purchases matter to carts, but every arrival moves the clock. Naming the clock's
-    # column in the condition keeps it from being applied before the clock is read.
-    matters = F.col("event_type").isin(ADD, PURCHASE) | F.col("clock").isNull()
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return (
-        events.withColumn("arrived", F.timestamp_diff("MICROSECOND", epoch, "received_at"))
-        .withColumn("clock", F.timestamp_micros("arrived"))
-        .withWatermark("clock", "0 seconds")
-        .where(matters)
-        .groupBy("visit_id", "cookie_id")
-        .applyInPandasWithState(follow, ALERTS, CART, "append", GroupStateTimeout.EventTimeTimeout)
+    cart = Window.partitionBy(*CART)
+    in_order = Window.partitionBy(*CART, "event_type").orderBy("received_at")
+    is_add, arrived = F.col("event_type") == ADD, F.col("received_at")
+    due = arrived + F.make_dt_interval(mins=F.lit(wait_minutes))
+    rows = (
+        distinct_events(arrivals, ["cookie_id", "event_type", "received_at"])
+        .withColumn("bought_at", F.min(F.when(~is_add, arrived)).over(cart))
+        .withColumn("last_due", F.max(F.when(is_add, due)).over(cart))
+        .withColumn("next_add", F.lead("received_at").over(in_order))
+        .withColumn("num_adds", F.count("*").over(in_order))
+        .join(F.broadcast(clock))
     )
+    quiet = F.coalesce(F.col("next_add") > due, F.lit(True)) & F.coalesce(F.col("bought_at") > due, F.lit(True))
+    alert = F.min(F.when(is_add & quiet & (due < F.col("clock")), F.struct(due.alias("at"), "num_adds")))
+    is_open = F.col("bought_at").isNull() & (F.col("last_due") >= F.col("clock"))
+    adds = F.collect_list(F.when(is_open, F.struct(*ARRIVAL)))
+    judged = rows.groupBy(*CART).agg(alert.alias("alert"), adds.alias("adds"))
+    still_open = F.col("alert").isNull() & (F.size("adds") > 0)
+    return judged.select(
+        *CART,
+        F.col("alert.at").alias("alert_at"),
+        F.col("alert.num_adds").alias("num_adds"),
+        F.when(still_open, F.col("adds")).alias("adds"),
+    )
+
+
+def merge_alert_batch(batch: DataFrame, location: str, batch_id: int, wait_minutes: int = 60) -> None:
+    """Append the alerts that fall due with one batch of raw events to the table at ``location``.
+
+    The clock is the latest arrival of all events so far, whatever their type.
+    """
+    spark, root = batch.sparkSession, location.rstrip("/")
+    latest = batch.agg(F.max("received_at").alias("clock"))
+    versions.write_version(latest, f"{root}_clock", batch_id)
+    clock = versions.all_versions(spark, f"{root}_clock", ["clock"], batch_id + 1).agg(F.max("clock").alias("clock"))
+
+    arrivals = batch.where(F.col("event_type").isin(ADD, PURCHASE)).select(*CART, *ARRIVAL)
+    known = versions.all_versions(spark, f"{root}_carts", [*CART, "adds"], batch_id)
+    if known is not None:
+        # Every batch judges all open carts anew, so those of the batch before are all there are.
+        left_open = known.where(F.col(versions.BATCH) == batch_id - 1).select(*CART, F.inline("adds"))
+        arrivals = unseen(arrivals, known.where("adds IS NULL"), CART).unionByName(left_open)
+    versions.write_version(judge_carts(arrivals, clock, wait_minutes), f"{root}_carts", batch_id)
+
+    judged = spark.read.schema(CARTS).parquet(f"{root}_carts").where(F.col(versions.BATCH) == batch_id)
+    alerts = judged.where("alert_at IS NOT NULL").select(*CART, "alert_at", "num_adds")
+    versions.write_version(alerts, location, batch_id)
 
 
 def append_open_cart_alerts(
@@ -77,15 +87,19 @@ def append_open_cart_alerts(
 ) -> None:
     """Append the alerts of the stream ``events`` to the Parquet table at ``location``, each once, however
     often the stream is stopped and started again with the same ``checkpoint``."""
-    alerts = open_cart_alerts(events, wait_minutes)
-    run_available(alerts.writeStream.format("parquet").option("path", location), checkpoint)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_alert_batch(batch, location, batch_id, wait_minutes)
+
+    for_each_batch(events, merge, checkpoint)
 
 
 def open_cart_alerts_stream_job(spark: SparkSession, path: str) -> DataFrame:
     """Stream the events under ``path`` into a table of open-cart alerts and return it."""
     root = fresh_location(spark, "open_cart_alerts_stream")
     append_open_cart_alerts(event_stream(spark, table_path(path, EVENTS)), f"{root}/alerts", f"{root}/_checkpoint")
-    return spark.read.schema(ALERTS).parquet(f"{root}/alerts")
+    alerts = spark.read.schema(f"{ALERTS}, {versions.BATCH} long").parquet(f"{root}/alerts")
+    return alerts.drop(versions.BATCH)
 
 
 # --- The same result as plain SQL (DuckDB dialect) ------------------------------------------

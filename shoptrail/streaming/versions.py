@@ -32,10 +32,9 @@ def write_version(
 ) -> None:
     """Write ``df`` as version ``batch_id`` of the table at ``location``, replacing any earlier
     attempt at the same batch and leaving every other version untouched. ``partition_by``
-    columns partition the table ahead of the batch (for pruning by, say, event date); rows are first
-    brought together by them, so that the number of files follows the data and not the tasks."""
-    if partition_by:
-        df = df.hint("rebalance", *(F.col(c) for c in partition_by))
+    columns partition the table ahead of the batch (for pruning by, say, event date). Rows are first
+    brought together, so that the number of files follows the data and not the tasks."""
+    df = df.hint("rebalance", *(F.col(c) for c in partition_by))
     (
         df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
         .write.mode("overwrite")

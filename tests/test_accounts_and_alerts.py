@@ -103,3 +103,14 @@ def test_alerts_survive_restarts(spark, tmp_path):
     assert found == {("left", 60, 1), ("late purchase", 64, 1), ("added again", 123, 2)}
     assert spark.read.parquet(out).where(F.col("cookie_id") != "c").count() == 0
     assert spark.read.parquet(out).count() == 3
+
+
+def test_carts_of_a_file_that_lands_late_are_judged(spark, tmp_path):
+    # Made-up arrivals; the second file holds earlier ones than the first.
+    files = [[event("first", 2, 1, 100), event("clock", 1, 1, 180)], [event("late", 2, 1, 0), event("late", 2, 2, 30)]]
+    landing, out, checkpoint = (str(tmp_path / n) for n in ("landing", "alerts", "checkpoint"))
+    for rows in files:
+        spark.createDataFrame(rows, EVENTS_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        alerts.append_open_cart_alerts(event_stream(spark, landing), out, checkpoint)
+    found = {(r.visit_id, r.alert_at.hour * 60 + r.alert_at.minute, r.num_adds) for r in spark.read.parquet(out).collect()}
+    assert found == {("first", 160, 1), ("late", 90, 2)}
