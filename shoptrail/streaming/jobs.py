@@ -9,6 +9,8 @@ committed input is never read twice, and a stopped run resumes after its last ba
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from shoptrail.sources.tables import (
     EVENTS,
     Clickstream,
     load_clickstream,
+    read_table,
     table_path,
 )
 from shoptrail.streaming import versions
@@ -161,10 +164,15 @@ def product_stats_stream_job(spark: SparkSession, path: str) -> DataFrame:
     return product_stats_table(spark, root)
 
 
-def visit_summary_upsert_job(spark: SparkSession, path: str) -> DataFrame:
-    """Merge the event files under ``path`` into the visit summary one file per batch."""
+def visit_summary_upsert_job(spark: SparkSession, path: str, batches: int = 4) -> DataFrame:
+    """Merge the event files under ``path`` into the visit summary in up to ``batches`` batches.
+
+    Each merge looks through what is stored, so a backlog of many files is cheaper in a few large
+    batches than file by file."""
+    files = len(read_table(spark, path, EVENTS).inputFiles())
+    per_batch = max(1, math.ceil(files / batches))
     root = _visit_stream(
-        spark, path, "visit_summary_upsert", summary=True, products=False, max_files_per_trigger=1
+        spark, path, "visit_summary_upsert", summary=True, products=False, max_files_per_trigger=per_batch
     )
     return visit_summary_table(spark, root)
 

@@ -31,6 +31,7 @@ from shoptrail.plans.campaign_table import VISIT_COLUMNS, visit_summary
 from shoptrail.plans.funnel import COUNT_COLUMNS, visit_key_counts
 from shoptrail.sources.tables import EVENT_COLUMNS, Clickstream
 from shoptrail.streaming import versions
+from shoptrail.streaming.source import stored_batch
 
 EVENTS_FOLDER = "events"
 DAYS_FOLDER = "visit_days"
@@ -74,9 +75,13 @@ def _merge_events(
         prior = fresh.select(*EVENT_COLUMNS).limit(0)
     prior = prior.checkpoint()
     new = fresh.join(prior.select(*EVENT_KEY), EVENT_KEY, "left_anti")
-    versions.write_version(new, _folder(root, EVENTS_FOLDER), batch_id, partition_by=["event_date"])
-    versions.write_version(new.select(*VISIT_DAY).distinct(), _folder(root, DAYS_FOLDER), batch_id)
-    return prior, prior.unionByName(new.drop("event_date"))
+    store = _folder(root, EVENTS_FOLDER)
+    versions.write_version(new, store, batch_id, partition_by=["event_date"])
+    # Read back, so that the steps after this one don't look for the new rows again.
+    new = stored_batch(spark, store, batch_id)
+    days = new.select("visit_id", event_date("event_time").alias("event_date")).distinct()
+    versions.write_version(days, _folder(root, DAYS_FOLDER), batch_id)
+    return prior, prior.unionByName(new)
 
 
 def _product_contributions(cs: Clickstream, events: DataFrame, sign: int) -> DataFrame:

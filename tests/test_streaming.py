@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shoptrail.plans.campaign_table import visit_summary
 from shoptrail.plans.funnel import product_stats
 from shoptrail.sources import ingest, sinks
-from shoptrail.sources.tables import EVENT_COLUMNS
+from shoptrail.sources.tables import EVENT_COLUMNS, load_clickstream
 from shoptrail.streaming import jobs, versions
 from shoptrail.streaming.source import event_stream
 from shoptrail.streaming.visits import (
@@ -342,3 +342,20 @@ def test_files_per_date_do_not_follow_the_tasks(spark, tmp_path):
     rows = spark.range(1000).repartition(50).withColumn("event_date", day)
     versions.write_version(rows, f"{tmp_path}/t", 0, ["event_date"])
     assert len(list(tmp_path.rglob("part-*.parquet"))) == 1
+
+
+def test_a_backlog_of_files_is_merged_in_a_few_batches(spark, tmp_path, data_root, monkeypatch):
+    path = str(data_root / "sf0.001")
+    for name in ("shop_users", "page_hierarchy", "event_identifier", "campaign_identifier"):
+        (tmp_path / f"{name}.parquet").symlink_to(data_root / "sf0.001" / f"{name}.parquet")
+    load_clickstream(spark, path).events.repartition(9).write.parquet(str(tmp_path / "visit_events.parquet"))
+    merged = []
+
+    def merge(cs, batch, root, batch_id, *rest):
+        merged.append(batch_id)
+        merge_visit_batch(cs, batch, root, batch_id, *rest)
+
+    monkeypatch.setattr(jobs, "merge_visit_batch", merge)
+    found = jobs.visit_summary_upsert_job(spark, str(tmp_path))
+    assert _same(found, visit_summary(load_clickstream(spark, path)))
+    assert merged == [0, 1, 2]
