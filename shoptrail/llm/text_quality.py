@@ -18,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm.labelled import MAX_LABELLED, held_out, labelled_texts
+from shoptrail.llm.labelled import held_out, learnable_labels
 from shoptrail.llm.tables import corpus_table
+from shoptrail.session import checkpointed
 
 THRESHOLD = 0.3
-# Preference pairs drawn from the labelled documents.
-PAIRS = 100_000
+# Documents that are paired with each other at a time, and pairs per document.
+BLOCK = 20_000
+PARTNERS = 5
 RIDGE = 1e-3
 
 MEASURES = (
@@ -74,50 +76,75 @@ class Quality:
         return 1 / (1 + np.exp(-np.clip(above, -30, 30)))
 
 
-def fit_pairs(differences: np.ndarray) -> np.ndarray:
-    """Weights that minimise the logistic loss of the preferred side losing, by Newton's method."""
-    weights = np.zeros(differences.shape[1])
+def paired(kinds: pd.DataFrame) -> pd.DataFrame:
+    """By how much the measures of good documents exceed those of bad ones, in ``PARTNERS`` random pairs
+    per document of ``kinds`` (label, values). Every document is in at least that many."""
+    good, bad = (np.array(kinds.loc[kinds["label"] == k, "values"].tolist()) for k in (1, 0))
+    if not len(good) or not len(bad):
+        return pd.DataFrame({"difference": []})
+    pick, n = np.random.default_rng(0), PARTNERS * len(kinds)
+    left, right = (pick.permutation(np.resize(np.arange(len(side)), n)) for side in (good, bad))
+    return pd.DataFrame({"difference": list(good[left] - bad[right])})
+
+
+def fit_pairs(differences: DataFrame, scale: np.ndarray) -> np.ndarray:
+    """Weights that minimise the logistic loss of the preferred side losing, by Newton's method. Each
+    step sums up gradient and curvature where the ``differences`` are."""
+    size = len(scale)
+    weights = np.zeros(size)
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size + 2, size))
+        for batch in batches:
+            rows = batch["difference"].flatten().to_numpy(zero_copy_only=False).reshape(-1, size) / scale
+            wins = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
+            total[0] += len(rows)
+            total[1] += rows.T @ (1 - wins)
+            total[2:] += rows.T @ ((wins * (1 - wins))[:, None] * rows)
+        yield pa.RecordBatch.from_arrays([pa.array([total.ravel()], pa.list_(pa.float64()))], names=["sums"])
+
     for _ in range(100):
-        wins = 1 / (1 + np.exp(-np.clip(differences @ weights, -30, 30)))
-        gradient = differences.T @ (1 - wins) / len(differences) - RIDGE * weights
-        spread = (wins * (1 - wins))[:, None] * differences
-        curvature = differences.T @ spread / len(differences) + RIDGE * np.eye(len(weights))
+        parts = differences.mapInArrow(sums, "sums array<double>").collect()
+        total = np.sum([r["sums"] for r in parts], axis=0).reshape(-1, size)
+        n = max(total[0, 0], 1)
+        gradient = total[1] / n - RIDGE * weights
+        curvature = total[2:] / n + RIDGE * np.eye(size)
         step = np.linalg.solve(curvature, gradient)
-        weights += step * min(1.0, 5.0 / max(np.abs(step).max(), 1e-12))
+        weights = weights + step * min(1.0, 5.0 / max(np.abs(step).max(), 1e-12))
         if np.abs(step).max() < 1e-6:
             break
     return weights
 
 
-def fit_quality(
-    docs: DataFrame, labels: DataFrame, label: str = "quality", max_labelled: int = MAX_LABELLED
-) -> Quality:
-    """Fit on the texts of up to ``max_labelled`` labelled documents (doc_id, ``label``) that are
-    not held out, with ``PAIRS`` random pairs of a good and a bad one. Without labels of both
-    kinds all texts score alike and pass."""
+def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality") -> Quality:
+    """Fit on all labelled documents (doc_id, ``label``) that are not held out. Good and bad ones meet in
+    random blocks of about ``BLOCK`` documents. Without labels of both kinds all texts score alike and
+    pass."""
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = [measures(text) for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch["label"], pa.array(values, pa.list_(pa.float64()))], names=["label", "values"]
+                [batch["doc_id"], pa.array(values, pa.list_(pa.float64()))], names=["doc_id", "values"]
             )
 
-    texts = labelled_texts(docs, labels, label, max_labelled)
-    rows = texts.mapInArrow(measured, "label int, values array<double>").limit(max_labelled).collect()
-    rows.sort()
-    good, bad = (np.array([r["values"] for r in rows if r["label"] == k]) for k in (1, 0))
-    if not len(good) or not len(bad):
+    # Measured before the join, so that no text is shuffled.
+    texts = docs.where(~held_out()).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    values = texts.mapInArrow(measured, "doc_id long, values array<double>")
+    known = checkpointed(values.join(learnable_labels(labels, label), "doc_id"))
+    spread = [F.stddev_pop(F.col("values")[k]) for k in range(len(MEASURES))]
+    n, n_bad, *deviations = known.agg(F.count("*"), F.count_if(F.col("label") == 0), *spread).first()
+    if n_bad in (0, n):
         return Quality()
-    values = np.concatenate([good, bad])
-    scale = values.std(axis=0) + 1e-6
-    pick = np.random.default_rng(0)
-    pairs = good[pick.integers(len(good), size=PAIRS)] - bad[pick.integers(len(bad), size=PAIRS)]
-    weights = fit_pairs(pairs / scale) / scale
-    # Halfway between the scores on both sides of the quantile.
-    ranked = np.sort(values @ weights)
-    cut = (ranked[len(bad) - 1] + ranked[min(len(bad), len(ranked) - 1)]) / 2
-    return Quality(tuple(map(float, weights)), float(cut))
+    scale = np.array(deviations) + 1e-6
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(math.ceil(n / BLOCK))).alias("block")
+    in_order = known.select(block, "label", "values", "doc_id").groupBy("block")
+    pairs = in_order.applyInPandas(lambda rows: paired(rows.sort_values("doc_id")), "difference array<double>")
+    weights = fit_pairs(checkpointed(pairs), scale) / scale
+    # Halfway between the scores on both sides of the quantile, exact for up to a million documents.
+    score = sum(F.col("values")[k] * float(w) for k, w in enumerate(weights))
+    sides = F.percentile_approx(score, [(n_bad - 0.5) / n, (n_bad + 0.5) / n], 1_000_000)
+    return Quality(tuple(map(float, weights)), sum(known.agg(sides).first()[0]) / 2)
 
 
 def quality_of(text: Column, model: Quality) -> Column:

@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -296,3 +297,13 @@ def test_copies_of_a_text_count_once(spark):
     kept = toxicity.without_copies(texts).collect()
     assert 9 <= len(kept) <= 12
     assert toxicity.without_copies(texts.limit(0)).count() == 0
+
+
+def test_every_labelled_document_is_compared():
+    kinds = pd.DataFrame({"label": [1] * 90 + [0] * 10, "values": [[float(i)] for i in range(90)] + [[i * 1000.0] for i in range(10)]})
+    differences = [d[0] for d in text_quality.paired(kinds)["difference"]]
+    assert len(differences) == 5 * len(kinds)
+    counts = Counter(d % 1000 for d in differences)
+    assert len(counts) == 90
+    assert min(counts.values()) >= 5
+    assert text_quality.paired(kinds[:90]).empty
