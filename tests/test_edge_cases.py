@@ -5,7 +5,9 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from shoptrail.operators.events import distinct_events
 from shoptrail.plans import (
     behaviour,
     campaign_analysis,
@@ -13,6 +15,7 @@ from shoptrail.plans import (
     funnel,
     insights,
 )
+from shoptrail.sources.tables import clickstream_from_rows
 from tests.cases import EXACT_CASES
 from tests.conftest import as_multiset, duck_rows
 from tests.edge_fixture import edge_clickstream, edge_frames
@@ -214,3 +217,10 @@ def test_time_to_purchase_per_campaign(cs):
         ("Flash", 1, 3.0, 3.0, 3.0),
         ("Winter", 1, 7.0, 7.0, 7.0),
     ]
+
+
+def test_events_are_spread_over_all_shuffle_partitions(spark):
+    rows = [(f"v{i}", "c", 1, 1, 1, None, None) for i in range(200)]
+    events = distinct_events(clickstream_from_rows(spark, events=rows).events)
+    spread = events.select(F.spark_partition_id()).distinct().count()
+    assert spread == int(spark.conf.get("spark.sql.shuffle.partitions"))
