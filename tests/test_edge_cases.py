@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.operators import events as event_steps
 from shoptrail.operators.events import distinct_events
 from shoptrail.plans import (
     behaviour,
@@ -224,3 +225,10 @@ def test_events_are_spread_over_all_shuffle_partitions(spark):
     events = distinct_events(clickstream_from_rows(spark, events=rows).events)
     spread = events.select(F.spark_partition_id()).distinct().count()
     assert spread == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_more_events_are_spread_over_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(event_steps, "EVENTS_PER_TASK", 10)
+    rows = [(f"v{i}", "c", 1, 1, 1, None, None) for i in range(200)]
+    events = distinct_events(clickstream_from_rows(spark, events=rows).events)
+    assert events.rdd.getNumPartitions() == 20
