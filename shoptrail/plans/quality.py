@@ -65,15 +65,27 @@ def visit_sequence_check(cs: Clickstream) -> DataFrame:
     events = distinct_events(cs.events, ["cookie_id", "event_time"])
     ordered = Window.partitionBy("visit_id").orderBy("sequence_number")
     upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flagged = events.withColumn(
-        "reversed", F.col("event_time") < F.max("event_time").over(upto)
+    number = F.col("sequence_number")
+    flagged = events.withColumns(
+        {
+            "reversed": F.col("event_time") < F.max("event_time").over(upto),
+            "new_number": number.isNotNull() & ~number.eqNullSafe(F.lag(number).over(ordered)),
+        }
     )
-    per_visit = flagged.groupBy("visit_id").agg(
-        F.count("*").alias("num_events"),
-        F.min("sequence_number").alias("min_seq"),
-        F.max("sequence_number").alias("max_seq"),
-        F.count_distinct("sequence_number").alias("num_distinct_seq"),
-        F.count_distinct("cookie_id").alias("num_cookies"),
+    # Different numbers and cookies are counted in steps that all keep the partitioning by visit.
+    per_cookie = flagged.groupBy("visit_id", "cookie_id").agg(
+        F.count("*").alias("events"),
+        F.min("sequence_number").alias("first"),
+        F.max("sequence_number").alias("last"),
+        F.count_if("new_number").alias("numbers"),
+        F.bool_or("reversed").alias("reversed"),
+    )
+    per_visit = per_cookie.groupBy("visit_id").agg(
+        F.sum("events").alias("num_events"),
+        F.min("first").alias("min_seq"),
+        F.max("last").alias("max_seq"),
+        F.sum("numbers").alias("num_distinct_seq"),
+        F.count("cookie_id").alias("num_cookies"),
         F.bool_or("reversed").alias("time_reversed"),
     )
     regular = (

@@ -15,6 +15,7 @@ from shoptrail.plans import (
     campaign_table,
     funnel,
     insights,
+    quality,
 )
 from shoptrail.sources.tables import clickstream_from_rows
 from tests.cases import EXACT_CASES
@@ -232,3 +233,8 @@ def test_more_events_are_spread_over_more_partitions(spark, monkeypatch):
     rows = [(f"v{i}", "c", 1, 1, 1, None, None) for i in range(200)]
     events = distinct_events(clickstream_from_rows(spark, events=rows).events)
     assert events.rdd.getNumPartitions() == 20
+
+
+def test_sequence_check_shuffles_the_events_once(cs, capsys):
+    quality.visit_sequence_check(cs).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
