@@ -1,10 +1,10 @@
 """Phrases whose words stand together more often than their parts alone explain.
 
-Phrases are counted one length after the other. Each task numbers its words by frequency and counts
-pairs of numbers. Pairs are split into tiles of the number plane: crowded tiles, which lie where both
-words are frequent, are counted in a table addressed by the pair itself, all others by sorting. The
-frequent pairs are then numbered by frequency in their turn, so that a phrase of three words is a pair
-again, and so on. A phrase is counted only if both phrases that it consists of but for one word are
+The texts are split into words once and saved as numbers, by frequency within some million words. Phrases
+are then counted one length after the other, as pairs of numbers. Pairs are split into tiles of the number
+plane: crowded tiles, which lie where both words are frequent, are counted in a table addressed by the
+pair itself, all others by sorting. Pairs are numbered in their turn, so that a phrase of three words is a
+pair again, and so on. A phrase is counted only if both phrases that it consists of but for one word are
 frequent in the whole corpus; tasks know those from a bit field of fixed size, which lets a few others
 pass but misses none.
 """
@@ -12,11 +12,13 @@ pass but misses none.
 from __future__ import annotations
 
 import string
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ COVERED = 80
 SCORE_UNIT = 2_000_000
 # Words that a task counts before it passes the counts on.
 WORDS_AT_ONCE = 1_000_000
+# Characters of a word and the blank after it, on average.
+WORD_LENGTH = 6
 # Width of a tile, and how many pairs make it crowded.
 TILE = 1024
 CROWDED = TILE * TILE // 16
@@ -44,23 +48,24 @@ _PREPARED = bytes.maketrans(
 )
 
 
-class Numbers(dict):
-    """Numbers words as they come."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
-        return number
-
-
-def numbered_words(text: str | None, numbers: Numbers) -> np.ndarray:
-    """The words of ``text`` as numbers, with -1 after each piece between punctuation marks."""
-    found: list[int] = []
-    for piece in (text or "").encode().translate(_PREPARED).split(b"\n"):
-        words = piece.split()
-        if words:
-            found.extend(map(numbers.__getitem__, words))
-            found.append(-1)
-    return np.array(found, dtype=np.int32)
+def numbered_words(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """The different words of ``texts``, the most frequent first, and all words as numbers into these,
+    with -1 after each piece between punctuation marks."""
+    data = np.frombuffer("\n".join([*texts, ""]).encode().translate(_PREPARED), dtype=np.uint8)
+    blank = (data == ord(" ")) | (data == ord("\t")) | (data == _END)
+    starts = np.flatnonzero(~blank & np.append(True, blank[:-1]))
+    ends = np.flatnonzero(blank & ~np.append(True, blank[:-1]))
+    found = pa.Array.from_buffers(
+        pa.large_binary(), len(starts),
+        [None, pa.py_buffer(np.append(0, np.cumsum(ends - starts))), pa.py_buffer(data[~blank])],
+    ).dictionary_encode()
+    words = found.indices.to_numpy()
+    by_frequency = np.argsort(-np.bincount(words), kind="stable")
+    rank = np.empty(len(by_frequency), dtype=np.int32)
+    rank[by_frequency] = np.arange(len(rank))
+    pieces = np.searchsorted(np.flatnonzero(data == _END), starts)
+    last = np.flatnonzero(np.diff(pieces, append=-1))
+    return found.dictionary.take(pa.array(by_frequency)), np.insert(rank[words], last + 1, -1)
 
 
 def count_pairs(first: np.ndarray, second: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -98,47 +103,36 @@ def longer_codes(codes: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def phrase_counts(
-    words: np.ndarray, names: list[bytes], size: int, fields: list[np.ndarray], language: str
-) -> tuple[list[bytes], np.ndarray]:
+    words: np.ndarray, names: pa.Array, size: int, fields: list[np.ndarray], language: str
+) -> tuple[pa.Array, np.ndarray]:
     """The phrases of ``size`` words in ``words`` (numbers into ``names``, and -1 between pieces) that
     may be frequent, and their counts. ``fields`` mark the frequent phrases of each smaller size."""
-    counts = np.bincount(words[words >= 0], minlength=len(names))
     if size == 1:
-        return names, counts
-    by_frequency = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(names) + 1, dtype=np.int64)
-    rank[by_frequency], rank[-1] = np.arange(len(names)), -1
-    words = rank[words]
-    names = [names[i] for i in by_frequency]
-    width = max(len(names), 1)
-
-    of_words = codes = word_codes(names, language)
-    at, parts = words, []  # which phrase starts at each word; what the phrases of each size consist of
-    for length in range(2, size + 1):
-        frequent = np.append(marked(codes, fields[length - 2]), False)
-        at = np.where(frequent[at], at, -1)
-        places = np.flatnonzero((at[:-1] >= 0) & (at[1:] >= 0))
-        places = places[places + length - 1 < len(words)]
-        first, last = at[places], words[places + length - 1]
-        pairs, counts = count_pairs(first, last, width)
-        by_frequency = np.argsort(-counts, kind="stable")
-        heads, tails = np.divmod(pairs[by_frequency], width)
-        parts.append((heads, tails))
-        counts = counts[by_frequency]
-        if length < size:
-            codes = longer_codes(codes[heads], of_words[tails])
-            rank = np.empty(len(pairs), dtype=np.int64)
-            rank[by_frequency] = np.arange(len(pairs))
-            at = np.full(len(words), -1)
-            at[places] = rank[np.searchsorted(pairs, first * width + last)]
+        return names, np.bincount(words[words >= 0], minlength=len(names))
+    of_words = word_codes(names.to_pylist(), language)
+    # Whether a frequent phrase of so many words starts at each place, and its code.
+    frequent = np.append(marked(of_words, fields[0]), False)[words]
+    codes = of_words = np.append(of_words, np.uint64(0))[words]
+    for length in range(2, size):
+        codes = longer_codes(codes[:-1], of_words[length - 1 :])
+        frequent = frequent[:-1] & frequent[1:] & marked(codes, fields[length - 1])
+    places = np.flatnonzero(frequent[:-1] & frequent[1:])
+
+    width, phrases, parts = len(names), words[places], []  # parts: what the phrases of each size consist of
+    for length in range(2, size):
+        pairs, phrases = np.unique(
+            phrases.astype(np.int64) * width + words[places + length - 1], return_inverse=True
+        )
+        parts.append(np.divmod(pairs, width))
+    pairs, counts = count_pairs(phrases, words[places + size - 1], width)
+    parts.append(np.divmod(pairs, width))
 
     chosen, columns = np.arange(len(counts)), []
     for heads, tails in reversed(parts):
-        columns.append(tails[chosen].tolist())
+        columns.append(names.take(pa.array(tails[chosen])))
         chosen = heads[chosen]
-    columns.append(chosen.tolist())
-    spelled = zip(*([names[i] for i in column] for column in reversed(columns)), strict=True)
-    return [*map(b" ".join, spelled)], counts
+    columns.append(names.take(pa.array(chosen)))
+    return pc.binary_join_element_wise(*reversed(columns), b" "), counts
 
 
 def marked(codes: np.ndarray, field: np.ndarray) -> np.ndarray:
@@ -176,36 +170,66 @@ def field_of(phrases: DataFrame) -> np.ndarray:
     return field
 
 
-def count_phrases(docs: DataFrame, size: int, fields: list[np.ndarray]) -> DataFrame:
-    """lang, phrase and count of the phrases of ``size`` words that may be frequent."""
+def packed(data: bytes | np.ndarray) -> bytes:
+    return pa.compress(data, "zstd", asbytes=True)
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, tuple[Numbers, list[np.ndarray]]] = {}
-        n_words = 0
 
-        def counts() -> Iterator[pa.RecordBatch]:
-            for language, (numbers, texts) in held.items():
-                phrases, found = phrase_counts(np.concatenate(texts), [*numbers], size, fields, language)
-                yield pa.RecordBatch.from_pydict(
-                    {"lang": pa.array([language] * len(phrases), pa.string()),
-                     "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
-                     "count": pa.array(found, pa.int64())}
-                )
+def unpacked(data: pa.BinaryScalar) -> bytes:
+    return pa.CompressedInputStream(pa.BufferReader(data.as_buffer()), "zstd").read()
+
+
+def numbered_texts(docs: DataFrame) -> DataFrame:
+    """The texts of ``docs``, many to a row: lang, names (their different words, the most frequent first,
+    each with a line end) and words (as 32-bit numbers into names, with -1 after each piece), both packed."""
+
+    def row(language: str, texts: list[str]) -> pa.RecordBatch:
+        names, words = numbered_words(texts)
+        return pa.RecordBatch.from_pydict(
+            {"lang": pa.array([language], pa.string()),
+             "names": pa.array([packed(b"\n".join([*names.to_pylist(), b""]))], pa.binary()),
+             "words": pa.array([packed(words)], pa.binary())}
+        )
 
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, list[str]] = defaultdict(list)
+        length: Counter[str] = Counter()
+        at_once = WORDS_AT_ONCE * WORD_LENGTH
         for batch in batches:
             for language, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                numbers, texts = held.setdefault(language, (Numbers(), []))
-                texts.append(numbered_words(text, numbers))
-                n_words += len(texts[-1])
-                if n_words >= WORDS_AT_ONCE:
-                    yield from counts()
-                    held.clear()
-                    n_words = 0
-        yield from counts()
+                held[language].append(text)
+                length[language] += len(text) + 1
+                if length[language] >= at_once:
+                    yield row(language, held.pop(language))
+                    del length[language]
+            # Rare languages wait for more texts, unless there are many of them.
+            if length.total() >= 4 * at_once:
+                yield from map(row, held.keys(), held.values())
+                held.clear()
+                length.clear()
+        yield from map(row, held.keys(), held.values())
 
     texts = docs.select(
         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string")
-    )
+    ).where(F.col("text").isNotNull())
+    return texts.mapInArrow(numbered, "lang string, names binary, words binary")
+
+
+def count_phrases(texts: DataFrame, size: int, fields: list[np.ndarray]) -> DataFrame:
+    """lang, phrase and count of the phrases of ``size`` words in numbered ``texts`` that may be frequent."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for language, names, words in zip(*batch.columns, strict=True):
+                phrases, found = phrase_counts(
+                    np.frombuffer(unpacked(words), dtype=np.int32),
+                    pa.array(unpacked(names).split(b"\n")[:-1], pa.binary()), size, fields, language.as_py(),
+                )
+                yield pa.RecordBatch.from_pydict(
+                    {"lang": pa.repeat(language, len(phrases)),
+                     "phrase": phrases.cast(pa.string()),
+                     "count": pa.array(found, pa.int64())}
+                )
+
     parts = texts.mapInArrow(counted, "lang string, phrase string, count long")
     return parts.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
 
@@ -225,13 +249,14 @@ def mine_collocations(
     Null texts are empty, a null language is ``und``, repeated rows count as often as they occur, and
     other columns are ignored.
     """
-    words = checkpointed(count_phrases(docs, 1, []))
+    texts = checkpointed(numbered_texts(docs))
+    words = checkpointed(count_phrases(texts, 1, []))
     totals = words.groupBy("lang").agg(F.sum("count").alias("n"))
     levels = [checkpointed(words.where(F.col("count") >= min_count))]
     fields: list[np.ndarray] = []
     for size in range(2, longest + 1):
         fields.append(field_of(levels[-1]))
-        levels.append(checkpointed(count_phrases(docs, size, fields).where(F.col("count") >= min_count)))
+        levels.append(checkpointed(count_phrases(texts, size, fields).where(F.col("count") >= min_count)))
     known = levels[0]
     for level in levels[1:]:
         known = known.union(level)

@@ -64,6 +64,19 @@ def test_matches_counting_one_by_one(spark, monkeypatch):
     assert collocations.mine_collocations(docs.limit(0)).count() == 0
 
 
+def test_splits_texts_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    texts = spark.sparkContext.parallelize([("en", "new york " * 10)] * 20, 2).map(counted)
+    docs = spark.createDataFrame(texts, "lang string, text string")
+    assert collocations.mine_collocations(docs).count() > 0
+    assert read.value == 20
+
+
 def test_crowded_and_sparse_tiles_count_alike(monkeypatch):
     made = np.random.default_rng(0).zipf(1.3, size=(2, 20_000)) % 5000
     monkeypatch.setattr(collocations, "CROWDED", 500)
